@@ -78,8 +78,8 @@ def with_utc_instant(df: DataFrame, out: str, year, month, day, hour, minute, se
     """
     t = f"_{out}_t"
     df = df.withColumn(t, F.struct(
-        year.cast("int").alias("y"), month.cast("int").alias("m"), day.cast("int").alias("d"),
-        hour.cast("int").alias("h"), minute.cast("int").alias("mi"), second.cast("int").alias("s"),
+        year.try_cast("int").alias("y"), month.try_cast("int").alias("m"), day.try_cast("int").alias("d"),
+        hour.try_cast("int").alias("h"), minute.try_cast("int").alias("mi"), second.try_cast("int").alias("s"),
     ))
     y, mo, d = F.col(f"{t}.y"), F.col(f"{t}.m"), F.col(f"{t}.d")
     h, mi, sec = F.col(f"{t}.h"), F.col(f"{t}.mi"), F.col(f"{t}.s")
