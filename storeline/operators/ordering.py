@@ -121,7 +121,7 @@ def record_set_totals(df: DataFrame, record: Column) -> dict:
     """Total records and bytes of a record set, and an order-free checksum."""
     r = df.select(record.alias("r")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("r")).alias("bytes"),
-        F.sum(F.xxhash64("r")).alias("checksum"))
+        F.sum(F.xxhash64("r").cast("decimal(38,0)")).alias("checksum"))
     return r.first().asDict()
 
 
