@@ -347,3 +347,34 @@ SELECT line_no,
   len(parts) <= 5 AS valid
 FROM p
 """
+
+
+def write_routed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cleaned transactions written to one folder per state, then counted back per folder."""
+    from storeline.sinks.files import write_routed as _write_routed
+
+    out = out or run_dir(spark, "write_routed")
+    txns = cleaned(spark, root)
+    _write_routed(txns, out, "state")
+    back = spark.read.schema(txns.schema).parquet(out)
+    return back.groupBy(F.concat(F.lit("state="), F.coalesce(F.col("state"), F.lit(""))).alias("folder")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+WRITE_ROUTED_SQL = _over_clean("SELECT 'state=' || state AS folder, count(*)::BIGINT AS n FROM clean GROUP BY state")
+
+
+def generate_transactions(spark: SparkSession, root: str, n: int | None = None, seed: int = 42, app: str = "Shop",
+                          out: str | None = None) -> DataFrame:
+    """Raw transaction lines from the store catalog, written as a text folder (an existing one is replaced).
+
+    ``n`` defaults to the number of raw sales lines in ``root``, so the
+    generated volume follows the data set.
+    """
+    from storeline.operators.generate import generate_transactions as _gen
+
+    out = out or run_dir(spark, "generate_transactions")
+    n = n if n is not None else read_table(spark, root, "txn_lines").count()
+    rows = cut_lineage(_gen(read_table(spark, root, "store_catalog"), n, seed, app))
+    rows.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
+    return rows

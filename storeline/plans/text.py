@@ -91,3 +91,10 @@ SELECT count(*)::BIGINT AS distinct_values, min(n)::BIGINT AS min_freq,
        avg(n)::DOUBLE AS mean_freq, stddev_pop(n)::DOUBLE AS std_freq
 FROM r
 """
+
+
+def read_marked_records(spark: SparkSession, root: str, begin: str = "<p>", end: str = "</p>",
+                        cdata: bool = False) -> DataFrame:
+    from storeline.sources.text import marked_records
+
+    return marked_records(read_table(spark, root, "pages").select("page_id", "html"), begin, end, cdata)
