@@ -22,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, and about how many words a shard holds.
 BLOCK = 64
 SHARD = 1 << 18
+#: Tasks among which the documents of one source are dealt when they meet its figures.
+SPREAD = 64
 #: Weights of the sources in code-point order, repeating; the mix's size as a share of all words; how often a word may be taken.
 WEIGHTS = (5, 2, 1)
 VOLUME = 1.5
@@ -85,10 +87,12 @@ def mixture(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS,
     sized = cut_lineage(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     sources = cut_lineage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, volume))
     blocks = F.round(F.sum("target").over(Window.partitionBy()) / BLOCK)
-    quotas = apportion(sources.withColumn("all_blocks", blocks), [], F.col("source"), F.col("target"), F.col("all_blocks")).drop("all_blocks").withColumnRenamed("quota", "source_quota")
+    quotas = apportion(sources.withColumn("all_blocks", blocks), [], F.col("source"), F.col("target"), F.col("all_blocks"))
 
-    named = quotas.withColumnRenamed("source", "name")
-    dealt = sized.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD))))
+    named = quotas.select(F.col("source").alias("name"), "source_size", "target", F.col("quota").alias("source_quota"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
+    salted = sized.withColumn("own_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    dealt = salted.join(named, F.col("source").eqNullSafe(F.col("name")) & (F.col("own_salt") == F.col("salt"))).drop("name", "salt", "own_salt")
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD))))
     shards = dealt.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, ["source"], F.col("shard"), F.col("shard_size"), F.col("source_quota")).select(F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size", (F.col("quota") * BLOCK).alias("due"))
 
