@@ -71,6 +71,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
 def candidates(spark: SparkSession, path: str) -> DataFrame:
     """All places in the archives that look like records: file, block, place, record.
 
+    ``file`` is a hash of the file's path, as paths would fill the shuffles.
     ``record`` is what follows the first line, up to the next candidate.
     ``place`` orders the candidates of a block, the part of a file that one
     task reads.
@@ -78,7 +79,7 @@ def candidates(spark: SparkSession, path: str) -> DataFrame:
     parts = spark.read.option("lineSep", END + VERSION).text(path)
     at_start = (F.col("_metadata.file_block_start") == 0) & F.col("value").startswith(VERSION)
     return parts.select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
         F.when(at_start, F.expr(f"substring(value, {len(VERSION) + 1})")).otherwise(F.col("value")).alias("record"),
     )
 
