@@ -5,7 +5,8 @@ gives the same rows whatever the partitioning.  Rows come from
 ``spark.range`` over id blocks joined to the small per-state block ranges,
 so no state is generated inside a single task.  Customer names run for
 1 + max(0, trunc(10 g)) consecutive ids (g standard normal, Box-Muller from
-two hashed uniforms); runs restart at every block of ``BLOCK`` ids.
+two hashed uniforms).  Runs are drawn in blocks of ``BLOCK``; a small table of
+block lengths places each block, so runs never end at a block.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def generate_transactions(catalog: DataFrame, n: int, seed: int = 42, app: str =
     ids = spark.range(0, total_blocks)
     sb = ids.join(F.broadcast(ranges), (ids.id >= ranges.b0) & (ids.id < ranges.b0 + ranges.nb)).select(
         "state", "quota", (F.col("id") - F.col("b0")).alias("block"))
-    # Candidate runs of one block: at most BLOCK of them, lengths from a hashed normal draw.
+    # A run has at least one id, so as many runs as ids are enough; lengths come from a hashed normal draw.
     k = F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1))).alias("k")
     runs = sb.select("state", "quota", "block", k)
     u1 = F.greatest(_u(seed, F.col("state"), F.col("block"), F.col("k"), F.lit("g1")), F.lit(1e-300))
@@ -63,15 +64,19 @@ def generate_transactions(catalog: DataFrame, n: int, seed: int = 42, app: str =
     # 1 + max(0, trunc(10 g)): truncation and floor agree wherever the result is positive.
     runs = runs.withColumn("len", (1 + F.greatest(F.lit(0), F.floor(F.lit(10) * g))).cast("int"))
     wr = Window.partitionBy("state", "block").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("start", F.coalesce(F.sum("len").over(wr), F.lit(0)).cast("bigint")).filter(F.col("start") < BLOCK)
+    wb = Window.partitionBy("state").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = runs.groupBy("state", "block").agg(F.sum("len").alias("total")).select(
+        "state", "block", F.coalesce(F.sum("total").over(wb), F.lit(0)).alias("before"))
+    runs = runs.withColumn("inside", F.coalesce(F.sum("len").over(wr), F.lit(0))).join(before, ["state", "block"]).withColumn(
+        "start", (F.col("before") + F.col("inside")).cast("bigint")).filter(F.col("start") < F.col("quota"))
     fi = F.floor(_u(seed, F.col("state"), F.col("block"), F.col("k"), F.lit("first")) * len(FIRST_NAMES)).cast("int")
     li = F.floor(_u(seed, F.col("state"), F.col("block"), F.col("k"), F.lit("last")) * len(LAST_NAMES)).cast("int")
     runs = runs.withColumn("first_name", F.element_at(F.array(*[F.lit(x) for x in FIRST_NAMES]), fi + 1)).withColumn(
         "last_name", F.element_at(F.array(*[F.lit(x) for x in LAST_NAMES]), li + 1))
-    end = F.least(F.col("start") + F.col("len"), F.lit(BLOCK)) - 1
+    end = F.least(F.col("start") + F.col("len"), F.col("quota")) - 1
     rows = runs.select("state", "quota", "block", "first_name", "last_name",
                        F.explode(F.sequence(F.col("start"), end)).alias("off"))
-    rows = rows.withColumn("txn_id", F.col("block") * BLOCK + F.col("off") + 1).filter(F.col("txn_id") <= F.col("quota"))
+    rows = rows.withColumn("txn_id", F.col("off") + 1)
     prods = catalog_products(catalog).groupBy("state").agg(
         F.array_sort(F.collect_list(F.struct("pos", "product", "base_price"))).alias("plist"))
     rows = rows.join(F.broadcast(prods), "state")

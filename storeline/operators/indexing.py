@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from storeline.functions.hashing import utf8_hash32
 from storeline.operators.aggregates import histogram_report
-from storeline.operators.joins import maybe_broadcast
 
 WHITESPACE_TOKEN = r"[^ \t\n\r\f]+"
 # Index terms: maximal runs of Unicode letters, combining marks and decimal digits.
@@ -75,8 +74,12 @@ def parse_document_changes(changes: DataFrame, keep: Sequence[str] = ("seq", "sr
 
 
 def index_terms(text: Column) -> Column:
-    """Lower-cased index tokens of a text, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(INDEX_TOKEN), 0), lambda t: F.lower(t))
+    """Lower-cased index tokens of a text, in order.
+
+    Each letter has one lower-case letter wherever it stands, so the two that
+    ``lower`` maps by context or to a pair are mapped first.
+    """
+    return F.transform(F.regexp_extract_all(text, F.lit(INDEX_TOKEN), 0), lambda t: F.lower(F.translate(t, "Σİ", "σi")))
 
 
 def build_inverted_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -95,7 +98,7 @@ def surviving_versions(changes: DataFrame) -> DataFrame:
     """
     resets = changes.filter(F.col("op").isin("update", "delete")).groupBy("doc_id").agg(
         F.max("seq").alias("_reset"))
-    j = changes.filter(F.col("op").isin("insert", "update")).join(maybe_broadcast(resets), "doc_id", "left")
+    j = changes.filter(F.col("op").isin("insert", "update")).join(resets, "doc_id", "left")
     return j.filter(F.col("_reset").isNull() | (F.col("seq") >= F.col("_reset"))).drop("_reset")
 
 

@@ -134,7 +134,7 @@ def reorder_events(events: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
 
 
 # Attribute pairs KEY="value" of job history records; backslash escapes any character.
-HISTORY_PAIR = r'(\w+)="((?:[^"\\]|\\.)*)"'
+HISTORY_PAIR = r'(\w+)="((?:[^"\\]|\\.)*+)"'
 
 
 def parse_history(lines: DataFrame) -> DataFrame:

@@ -143,6 +143,20 @@ def _field_start(fields: Column, f: int, seplen: int) -> Column:
     return F.aggregate(before, F.lit(0), lambda acc, x: acc + F.length(x) + seplen)
 
 
+def numeric_order(number: Column) -> Column:
+    """A value that sorts decimal texts of any length by the numbers they mean; an empty text means 0.
+
+    More digits before the point mean a larger number, and equally many
+    compare as text.  Negative numbers sort the other way round.
+    """
+    digits = F.regexp_replace(number, "^-?0*", "")
+    digits = F.when(digits.contains("."), F.regexp_replace(digits, r"\.?0+$", "")).otherwise(digits)
+    whole = F.length(F.substring_index(digits, ".", 1))
+    below = number.startswith("-") & (digits != "")
+    turned = F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))
+    return F.struct(F.when(below, -1).otherwise(1), F.when(below, -whole).otherwise(whole), F.when(below, turned).otherwise(digits))
+
+
 def sort_key_columns(line: Column, spec: str, sep: str = ",") -> list[tuple[Column, bool]]:
     """(key expression, reverse) pairs for a Unix-sort style key spec over ``line`` split at ``sep``."""
     fields = F.split(line, re.escape(sep), -1)
@@ -157,8 +171,7 @@ def sort_key_columns(line: Column, spec: str, sep: str = ",") -> list[tuple[Colu
             end = F.when(nf >= f2, end).otherwise(F.length(line))
         text = F.when(nf >= f1, F.substring(line, start + 1, F.greatest(end - start, F.lit(0))))
         if numeric:
-            num = F.regexp_extract(text, r"^-?[0-9]*(\.[0-9]+)?", 0).try_cast("decimal(38,10)")
-            text = F.when(text.isNotNull(), F.coalesce(num, F.lit(0).cast("decimal(38,10)")))
+            text = F.when(text.isNotNull(), numeric_order(F.regexp_extract(text, r"^-?[0-9]*(\.[0-9]+)?", 0)))
         out.append((text, reverse))
     return out
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeline.operators.joins import maybe_broadcast
 
 COUNTER_MAX = 15
 
@@ -36,7 +35,7 @@ def bloom_probe(probes: DataFrame, key: str, bits: DataFrame, m: int, k: int) ->
     """Distinct probe keys whose k bits are all set (members always pass)."""
     p = probes.select(key).distinct().select(key, F.explode(positions(F.col(key), m, k)).alias("p"))
     p = p.withColumn("word", (F.col("p") / 64).cast("bigint"))
-    j = p.join(maybe_broadcast(bits), "word", "left")
+    j = p.join(bits, "word", "left")
     hit = F.coalesce(F.col("bits").bitwiseAND(F.expr("shiftleft(1L, cast(p % 64 as int))")) != 0, F.lit(False))
     return j.groupBy(key).agg(F.min(hit.cast("int")).alias("_all")).filter(F.col("_all") == 1).select(key)
 

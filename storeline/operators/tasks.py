@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.timeparse import epoch_millis, millis_between
-from storeline.operators.joins import maybe_broadcast
 
 CDF_STEPS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
@@ -34,8 +33,8 @@ def task_summary(attempts: DataFrame) -> DataFrame:
     a = unique_attempts(attempts)
     ok_reduce = ((F.col("task_type") == "REDUCE") & _status_is("SUCCESS")
                  & F.col("shuffle_end_ts").isNotNull() & F.col("sort_end_ts").isNotNull())
-    shuffle = F.when(ok_reduce, millis_between(F.col("shuffle_end_ts"), F.col("start_ts")))
-    sort = F.when(ok_reduce, millis_between(F.col("sort_end_ts"), F.col("shuffle_end_ts")))
+    shuffle = F.when(ok_reduce, F.unix_micros("shuffle_end_ts") - F.unix_micros("start_ts")) / 1000
+    sort = F.when(ok_reduce, F.unix_micros("sort_end_ts") - F.unix_micros("shuffle_end_ts")) / 1000
     return a.groupBy("job_id", "task_type").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(_status_is("FAILED")).alias("failed"),
@@ -59,7 +58,7 @@ def value_at_ranks(values: DataFrame, keys: Sequence[str], value: str, targets:
     keys = list(keys)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy(*keys).agg(F.percentile_approx(value, probs, 10000).alias("_b"))
-    vb = values.join(maybe_broadcast(bounds), keys).withColumn(
+    vb = values.join(bounds, keys).withColumn(
         "_bucket", F.size(F.filter("_b", lambda b: b < F.col(value)))).drop("_b")
     per_bucket = vb.groupBy(*keys, "_bucket").agg(F.sum("c").alias("_bc"))
     wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)

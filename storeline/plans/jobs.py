@@ -80,9 +80,9 @@ SELECT job_id, task_type, count(*)::BIGINT AS attempts,
   count(*) FILTER (WHERE upper(status) = 'KILLED')::BIGINT AS killed,
   min(start_ts) AS first_start, max(finish_ts) AS last_finish,
   avg(CASE WHEN task_type = 'REDUCE' AND upper(status) = 'SUCCESS' AND shuffle_end_ts IS NOT NULL
-           AND sort_end_ts IS NOT NULL THEN {_ms('shuffle_end_ts', 'start_ts')} END)::DOUBLE AS shuffle_ms,
+           AND sort_end_ts IS NOT NULL THEN (epoch_us(shuffle_end_ts) - epoch_us(start_ts)) / 1000 END)::DOUBLE AS shuffle_ms,
   avg(CASE WHEN task_type = 'REDUCE' AND upper(status) = 'SUCCESS' AND shuffle_end_ts IS NOT NULL
-           AND sort_end_ts IS NOT NULL THEN {_ms('sort_end_ts', 'shuffle_end_ts')} END)::DOUBLE AS sort_ms
+           AND sort_end_ts IS NOT NULL THEN (epoch_us(sort_end_ts) - epoch_us(shuffle_end_ts)) / 1000 END)::DOUBLE AS sort_ms
 FROM {_UNIQUE} GROUP BY job_id, task_type
 """
 

@@ -19,6 +19,7 @@ from storeline.operators import recommend as rec
 from storeline.operators import retail
 from storeline.session import cut_lineage, read_table, run_dir
 from storeline.sinks.files import materialize, write_delimited
+from storeline.sources.text import read_delimited
 
 # ---------------------------------------------------------------- helpers
 
@@ -378,3 +379,14 @@ def generate_transactions(spark: SparkSession, root: str, n: int | None = None,
     rows = cut_lineage(_gen(read_table(spark, root, "store_catalog"), n, seed, app))
     rows.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
     return rows
+
+
+DELIMITED_COLUMNS = ["app", "store_code", "txn_id", "first_name", "last_name", "date_text", "price", "product"]
+
+
+def read_delimited_table(spark: SparkSession, root: str) -> DataFrame:
+    """Export the accepted transactions as tab-separated files and read them back as a typed table."""
+    out = run_dir(spark, "read_delimited_table")
+    parsed = retail.parse_transaction_lines(txn_lines(spark, root))
+    write_delimited(retail.emit_if(parsed, F.col("reject_reason").isNull(), DELIMITED_COLUMNS), out)
+    return read_delimited(spark, out, view="cleaned_transactions")

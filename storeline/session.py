@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.conf.set("storeline.work.dir", root)
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
@@ -66,23 +68,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster when it yields fewer tasks than there are cores.
-
-    A large table arrives in many file splits and is returned unchanged.  A
-    table stored as one unsplittable file would otherwise run every row-level
-    step in a single task: Spark pushes filters below a plain repartition,
-    back into the one scan task, so the spread copy is checkpointed into the
-    shared checkpoint folder, which also cuts its lineage.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        checkpoint_root(spark)
-        return df.repartition(cores).checkpoint(eager=True)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<root>/<name>.parquet``, spread over the cores."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """The Parquet table ``<root>/<name>.parquet``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

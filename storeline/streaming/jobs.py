@@ -14,22 +14,19 @@ from pyspark.sql import functions as F
 from storeline.operators import logs, retail
 
 
-def _stream(spark: SparkSession, folder: str, schema, glob: str | None = None) -> DataFrame:
-    r = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    return r.parquet(folder)
+def _stream(spark: SparkSession, table: str) -> DataFrame:
+    """The Parquet table at a path, one file or a folder to which files are added, as a stream."""
+    return spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", 64).parquet(table)
 
 
-def state_product_counts_stream(spark: SparkSession, folder: str, out: str, glob: str | None = None) -> DataFrame:
+def state_product_counts_stream(spark: SparkSession, table: str, out: str) -> DataFrame:
     """Keep per-(state, product) counts of accepted lines current; rejected lines are appended aside.
 
     ``out`` receives ``checkpoints/``, ``rejects/`` and ``counts/``.  The
     counts table is rewritten from the aggregation state after every batch,
     which is idempotent if a batch is replayed after a restart.
     """
-    schema = spark.read.parquet(folder if not glob else f"{folder}/{glob}").schema
-    lines = _stream(spark, folder, schema, glob).select("src_file", "byte_offset", "line")
+    lines = _stream(spark, table).select("src_file", "byte_offset", "line")
     parsed = retail.parse_transaction_lines(lines)
     rejects = parsed.filter(F.col("reject_reason").isNotNull()).select("src_file", "byte_offset", "line", "reject_reason")
     q1 = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoints/rejects")
@@ -47,10 +44,9 @@ def state_product_counts_stream(spark: SparkSession, folder: str, out: str, glob
     return spark.read.parquet(f"{out}/counts")
 
 
-def ingest_logs_stream(spark: SparkSession, folder: str, out: str, glob: str | None = None, year: int = 2026) -> DataFrame:
+def ingest_logs_stream(spark: SparkSession, table: str, out: str, year: int = 2026) -> DataFrame:
     """Append valid parsed log events (kind chosen by path) to ``out/events``; resumes from ``out/checkpoint``."""
-    schema = spark.read.parquet(folder if not glob else f"{folder}/{glob}").schema
-    lines = _stream(spark, folder, schema, glob)
+    lines = _stream(spark, table)
     events = logs.parse_mixed_logs(lines, year)
     q = (events.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
          .option("path", f"{out}/events").outputMode("append").trigger(availableNow=True).start())

@@ -43,58 +43,51 @@ def test_md5_prefix_is_signed_big_endian(spark):
 
 
 def test_clean_transactions_edge_cases(spark):
-    # Made-up sales lines covering the dirty shapes of the raw feed.
+    # Made up for the test: one line for each shape that the parser accepts or rejects.
     rows = [
-        "Shop,storeCode_CA,1\tada,moss,Thu Dec 11 07:00:31 EST 1969,10.5,dog-food",
-        "Shop,storeCode_CA,2\tada,moss,Tue Jan 20 06:24:23 EST 1970,7.5,cat-food\r",
-        "Shop,storeCode_CO,1\tlev,park,Mon Jan 12 23:02:13 EST 1970,30.1,antelope snacks, large",
-        "Shop,storeCode_CA,3 ada,moss,Thu Dec 11 07:00:31 EST 1969,10.5,dog-food",
-        "Shop,storeCode_CA,4\tada,moss,Thu Dec 11 07:00:31 EST 1969,10.5",
-        "Shop,storeCode_CA,5\tada,moss,Thu Dec 11 07:00:31 EST 1969,N/A,dog-food",
-        "Shop,storeCode_CA,6\tada,moss,Thu Feb 30 07:00:31 EST 1969,1,dog-food",
-        "Shop,storeCode_CA,x7\tada,moss,Thu Dec 11 07:00:31 EST 1969,1,dog-food",
-        "Shop,storeCode_CA,8\tada,moss,Thu Dec 11 07:00:31 XYZ 1969,1,dog-food",
-        "Shop,storeCode_CA,9\tada,moss,Thu Dec 11 07:00:31 EST,1,dog-food",
+        "Till,storeCode_OR,51\tvida,toft,Wed Mar 04 09:15:42 EST 2026,12.25,bird seed",
+        "Till,storeCode_OR,52\tnils,yoon,Sat Mar 07 18:40:05 EST 2026,3.99,rabbit hay\r",
+        "Till,storeCode_ME,7\toda,kerr,Sun Mar 01 00:00:59 EST 2026,44,aquarium, 60 litres",
+        "Till,storeCode_OR,53 vida,toft,Wed Mar 04 09:15:42 EST 2026,12.25,bird seed",
+        "Till,storeCode_OR,54\tvida,toft,Wed Mar 04 09:15:42 EST 2026,12.25",
+        "Till,storeCode_OR,55\tvida,toft,Wed Mar 04 09:15:42 EST 2026,free,bird seed",
+        "Till,storeCode_OR,56\tvida,toft,Wed Feb 31 09:15:42 EST 2026,2,bird seed",
+        "Till,storeCode_OR,n57\tvida,toft,Wed Mar 04 09:15:42 EST 2026,2,bird seed",
+        "Till,storeCode_OR,58\tvida,toft,Wed Mar 04 09:15:42 QQQ 2026,2,bird seed",
+        "Till,storeCode_OR,59\tvida,toft,Wed Mar 04 09:15:42 EST,2,bird seed",
         "",
-        "Shop,storeCode_CA,10\tada,moss,Thu Dec 11 07:00:31 HST 1969,10.005,dog\tfood",
+        "Till,storeCode_OR,60\tvida,toft,Wed Mar 04 09:15:42 HST 2026,8.125,bird\tseed",
     ]
     got = {(r.state, r.txn_id): r for r in retail.clean_transactions(_lines(spark, rows)).collect()}
-    assert sorted(got) == [("CA", 1), ("CA", 2), ("CA", 10), ("CO", 1)]
-    assert got[("CO", 1)].product == "antelope snacks, large"
-    assert got[("CA", 10)].product == "dog\tfood" and str(got[("CA", 10)].price) == "10.01"
-    # 07:00:31 at UTC-5 is 12:00:31 UTC (the session zone is UTC).
-    assert got[("CA", 1)].ts == datetime.datetime(1969, 12, 11, 12, 0, 31)
-    assert got[("CA", 2)].product == "cat-food"
+    assert sorted(got) == [("ME", 7), ("OR", 51), ("OR", 52), ("OR", 60)]
+    assert got[("ME", 7)].product == "aquarium, 60 litres"
+    assert got[("OR", 60)].product == "bird\tseed" and str(got[("OR", 60)].price) == "8.13"
+    # 09:15:42 at UTC-5 is 14:15:42 UTC (the session zone is UTC).
+    assert got[("OR", 51)].ts == datetime.datetime(2026, 3, 4, 14, 15, 42)
+    assert got[("OR", 52)].product == "rabbit hay"
     rej = retail.rejected_transactions(_lines(spark, rows)).collect()
     assert sorted(r.byte_offset for r in rej) == [3, 4, 5, 6, 7, 8, 9, 10]
 
 
-def test_state_product_counts_fixture(spark):
-    rows = [
-        "Shop,storeCode_CA,1\tada,moss,Thu Dec 11 07:00:31 EST 1969,10.5,dog-food",
-        "Shop,storeCode_CA,2\tada,moss,Tue Jan 20 06:24:23 EST 1970,7.5,cat-food",
-        "Shop,storeCode_CA,3\tmary ann,ito,Mon Jan 12 07:52:10 EST 1970,10.5,dog-food",
-        "Shop,storeCode_CO,1\tlev,park,Mon Jan 12 23:02:13 EST 1970,30.1,antelope snacks",
-    ]
+def test_state_product_counts(spark):
+    # Made up for the test: three sales of two products in one state, one in another.
+    sales = [("OR", "leash"), ("OR", "leash"), ("ME", "leash"), ("OR", "perch")]
+    rows = [f"Till,storeCode_{s},{i}\turi,wald,Mon Apr 06 10:0{i}:00 PST 2026,{i}.5,{p}" for i, (s, p) in enumerate(sales)]
     got = {(r.state, r.product): r.n for r in retail.state_product_counts(retail.clean_transactions(_lines(spark, rows))).collect()}
-    assert got == {("CA", "dog-food"): 2, ("CA", "cat-food"): 1, ("CO", "antelope snacks"): 1}
+    assert got == {("OR", "leash"): 2, ("OR", "perch"): 1, ("ME", "leash"): 1}
 
 
-def test_field_selection_fixture(spark):
-    rows = ["-".join(str(i + j) for j in range(7)) for i in range(10)]
-    got = fields.select_fields(_lines(spark, rows), "6,5,1-3:0-", "-").orderBy("byte_offset").collect()
-    assert got[0].key == "6-5-1-2-3" and got[0].value == "0-1-2-3-4-5-6"
-    short = fields.select_fields(_lines(spark, ["a-b"]), "4,0:1-", "-").first()
-    assert short.key == "-a" and short.value == "b"
+def test_field_selection(spark):
+    got = fields.select_fields(_lines(spark, ["red;green;blue;grey"]), "3,1-2:0-", ";").first()
+    assert (got.key, got.value) == ("grey;green;blue", "red;green;blue;grey")
 
 
-def test_aggregate_fixture(spark):
-    rows = [str(i) for i in range(1, 20) for _ in range(i)]
-    df = spark.createDataFrame([(r,) for r in rows], "v string")
-    d = aggregates.distinct_count(df.withColumn("k", F.lit(1)), ["k"], "v", cap=14).first()
-    assert d.distinct == 15
-    mm = aggregates.min_max(df.withColumn("k", F.lit(1)), ["k"], "v").first()
-    assert (mm["min"], mm["max"]) == ("1", "9")
+def test_capped_distinct_count_and_text_extremes(spark):
+    df = spark.createDataFrame([("k", w) for w in ["pear", "fig", "pear", "kiwi", "plum", "Apple"]], "k string, v string")
+    assert aggregates.distinct_count(df, ["k"], "v", cap=3).first().distinct == 4
+    assert aggregates.distinct_count(df, ["k"], "v").first().distinct == 5
+    extremes = aggregates.min_max(df, ["k"], "v").first()
+    assert (extremes["min"], extremes["max"]) == ("Apple", "plum")
 
 
 def test_histogram_report_matches_definition(spark):
@@ -107,12 +100,12 @@ def test_histogram_report_matches_definition(spark):
     assert math.isclose(r.std_freq, math.sqrt(sum((x - mean) ** 2 for x in s) / len(s)))
 
 
-def test_sort_by_fields_fixture(spark):
-    df = _lines(spark, ["123 -123 005120", "134 -12 005100"])
-    for spec, first in [("-k1,1n", "123"), ("-k2,2n", "123"), ("-k2.2,2n", "134"), ("-k3.4,3n", "134")]:
-        top = ordering.sort_by_fields(df, spec, " ").orderBy("rank").first()
-        assert top.line.startswith(first), spec
-
+def test_sort_by_fields(spark):
+    nines, tens = "9" * 35, "1" + "0" * 35
+    df = _lines(spark, [f"b {tens} x9", f"a {nines} x10", "c -3.5 x2"])
+    for spec, order in [("-k1,1", "abc"), ("-k2,2n", "cab"), ("-k2,2nr", "bac"), ("-k3.2,3n", "cba"), ("-k3,3", "acb")]:
+        got = ordering.sort_by_fields(df, spec, " ").orderBy("rank").collect()
+        assert "".join(r.line[0] for r in got) == order, spec
 
 def test_global_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
