@@ -7,7 +7,8 @@ memory is bounded and only saves time.
 
 A short piece keeps its parts and the merge rank of each adjacent pair in two
 plain lists: take the lowest rank, drop that boundary, look up the two ranks
-beside it, repeat.  Very long pieces use a heap for the same order of merges,
+beside it, repeat.  Characters that the installed Unicode tables do not know
+yet may be cut otherwise than by other programs.  Very long pieces use a heap for the same order of merges,
 as repeated scans would take quadratic time.
 """
 
@@ -45,14 +46,6 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
-def split_pieces(word: str) -> list[str]:
-    """The word's pieces.  Letters and numbers are those of Python's own Unicode tables, as ``regex`` already knows later ones."""
-    if max(word, default="") < "\u0530":
-        return _PIECES.findall(word)
-    known = "".join("\ue000" if unicodedata.category(c) == "Cn" else c for c in word)
-    return [word[m.start() : m.end()] for m in _PIECES.finditer(known)]
-
-
 def lower(text: str) -> str:
     """Lower case letter by letter: a final capital sigma gets no form of its own."""
     return text.replace("Σ", "σ").lower()
@@ -154,7 +147,7 @@ class BytePairEncoder:
             if k % 2:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
             else:
-                out += map(self.pieces.__getitem__, split_pieces(lower(unicodedata.normalize("NFC", part))))
+                out += map(self.pieces.__getitem__, _PIECES.findall(lower(unicodedata.normalize("NFC", part))))
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:

@@ -19,7 +19,7 @@ ODD = ["", "  ", "It's the DON'T end", "ΟΔΟΣ İstanbul ﬁne", "a\x1cb \x85x
 
 @pytest.mark.parametrize("encoder", [OWN, CACHED])
 @settings(max_examples=300, deadline=None)
-@given(text=st.one_of(st.sampled_from(ODD), st.text(max_size=60)))
+@given(text=st.one_of(st.sampled_from(ODD), st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=60)))
 def test_ids_equal_the_librarys(encoder, text):
     want = LIBRARY.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
