@@ -156,10 +156,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     found = cut_lineage(with_offsets(parsed(candidates(spark, path))))
     successor = F.col("offset") + len(VERSION) + F.col("skipped") + F.col("length") + len(END)
     chain = on_chain(found.where("length is not null").select("file", "offset", successor.alias("successor")))
-    records = found.join(chain, ["file", "offset"], "left_semi")
-    digests = long_payload_digests(spark, path, found, records)
+    records = cut_lineage(found.join(chain, ["file", "offset"], "left_semi")).withColumn("long_digest", F.lit(None).cast("string"))
+    if not records.where("digest is null").isEmpty():  # else no payload need be read again
+        records = records.drop("long_digest").join(long_payload_digests(spark, path, found, records), ["file", "offset"], "left")
     is_revisit = F.col("record_type") == "revisit"
-    return records.join(digests, ["file", "offset"], "left").select(
+    return records.select(
         "page_id", F.when(is_revisit, F.col("payload_bytes")).otherwise(F.col("length")).alias("payload_bytes"),
         F.when(is_revisit, F.col("named_digest")).otherwise(F.coalesce("digest", "long_digest")).alias("payload_digest"), "record_type", "refers_to",
     )
