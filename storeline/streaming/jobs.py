@@ -16,7 +16,9 @@ from storeline.operators import logs, retail
 
 def _stream(spark: SparkSession, table: str) -> DataFrame:
     """The Parquet table at a path, one file or a folder to which files are added, as a stream."""
-    return spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", 64).parquet(table)
+    # A stream takes a plain path for a folder; as a pattern it may name either.
+    pattern = f"{table[:-1]}[{table[-1]}]"
+    return spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", 64).parquet(pattern)
 
 
 def state_product_counts_stream(spark: SparkSession, table: str, out: str) -> DataFrame:
