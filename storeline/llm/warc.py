@@ -2,8 +2,9 @@
 
 A record ends with two line breaks, and the next one starts with the line
 ``WARC/1.0``.  Spark's text writer and reader take such strings as line
-separators, so archives are written and read in parallel on any file system,
-and large files are read in parts.
+separators, so archives are written and read in parallel on any file system.
+Files are compressed with gzip, as archives of web pages usually are, and end
+after a fixed number of records.
 
 A page may itself hold text that looks like the start of a record.  So every
 place that looks like one is only a candidate, which names its successor: its
@@ -25,6 +26,8 @@ VERSION = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 #: Payloads of at least this many bytes are stored once.
 SHARED_BYTES = 1000
+#: Records after which a file ends; a compressed file is read by one task.
+FILE_RECORDS = 20_000
 RECORD_DATE = "2026-01-01T00:00:00Z"
 
 
@@ -65,7 +68,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.lit(END),
     )
     records = pages.join(revisits, "page_id", "left").select(F.concat(head, F.when(is_revisit, "").otherwise(F.col("html"))))
-    records.write.option("lineSep", END).text(path)
+    records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 
 def candidates(spark: SparkSession, path: str) -> DataFrame:
