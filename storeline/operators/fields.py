@@ -1,18 +1,20 @@
 """Line-level operators: key/value splitting, field selection, key filters,
 deterministic and random sampling, and shard assignment.
 
-All are narrow (no shuffle) except the capped random sample, whose cap is
-the feature: it keeps a bounded top-k by a seeded random order.
+All are narrow (no shuffle) except two samples: every n-th row needs the
+rows' order, and the capped random sample keeps a bounded top-k by a seeded
+random order.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.hashing import bytes_hash32, md5_prefix_long, non_negative_mod, utf8_hash32
+from storeline.operators.ordering import global_positions
 
 
 def split_first(text: Column, sep: str = "\t") -> tuple[Column, Column]:
@@ -80,13 +82,14 @@ def sample_by_md5(lines: DataFrame, n: int) -> DataFrame:
 def sample_every_nth(lines: DataFrame, n: int, group: str = "src_file", order: str = "byte_offset") -> DataFrame:
     """Rows 1, n+1, 2n+1, ... of each group in ``order``.
 
-    Numbered with a window per group: delivery files are the unit of this
-    sample, the way a reader samples each of its input splits.
+    Row numbers come from global positions less the group's first one, so a
+    long group is numbered by many tasks.
     """
     if n == 1:
         return lines
-    w = Window.partitionBy(group).orderBy(order)
-    return lines.withColumn("_rn", F.row_number().over(w)).filter((F.col("_rn") - 1) % n == 0).drop("_rn")
+    placed = global_positions(lines, [group, order], name="_pos")
+    first = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_pos").alias("_first"))
+    return placed.join(first, F.col(group).eqNullSafe(F.col("_group"))).filter((F.col("_pos") - F.col("_first")) % n == 0).select(*lines.columns)
 
 
 def sample_keys(lines: DataFrame, p: float, cap: int, seed: int = 11, key: str = "line") -> DataFrame:

@@ -40,3 +40,27 @@ def manifest_diff(source: DataFrame, target: DataFrame, skip_checksum: bool = Fa
 def listing_record(path: str = "path", size: str = "size", checksum: str = "checksum") -> Column:
     """Record text 'path<TAB>size<TAB>checksum', a null checksum written as ''."""
     return F.concat_ws("\t", F.col(path), F.col(size).cast("string"), F.coalesce(F.col(checksum), F.lit("")))
+
+
+def directory_usage(listing: DataFrame) -> DataFrame:
+    """Files, directories, bytes and replicated space below every directory of each listing.
+
+    Directories are the listed ones and all that lie above any path, up to the
+    root.  Files are summed per directory first, so what travels to the
+    directories above grows with the directories, not with the files.
+    """
+    parts = F.filter(F.split("path", "/"), lambda p: p != "")
+    is_file, is_dir = F.coalesce(~F.col("is_dir"), F.lit(False)), F.coalesce("is_dir", F.lit(False))
+    own = F.when(is_dir, F.col("parts")).otherwise(F.slice("parts", 1, F.greatest(F.size("parts") - 1, F.lit(0))))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("files", "dirs", "bytes", "space")]
+    direct = listing.withColumn("parts", parts).select(
+        "listing", own.alias("parts"), is_file.cast("bigint").alias("files"), F.lit(0).alias("dirs"),
+        F.when(is_file, F.col("size")).otherwise(0).alias("bytes"), F.when(is_file, F.col("size") * F.col("replication")).otherwise(0).alias("space"),
+    ).groupBy("listing", "parts").agg(*sums)
+    with_above = lambda df, *values: df.select("listing", "parts", F.explode(F.sequence(F.lit(0), F.size("parts"))).alias("depth"), *values).withColumn("parts", F.slice("parts", 1, F.col("depth")))
+    usage = with_above(direct, "files", "dirs", "bytes", "space").groupBy("listing", "parts").agg(*sums)
+    # Every directory is a row by now, and counts once for itself and each one above it.
+    own_depth = F.col("depth") == F.col("deepest")
+    counted = with_above(usage.withColumn("deepest", F.size("parts")), "deepest", "files", "bytes", "space").select(
+        "listing", "parts", F.lit(1).alias("dirs"), *[F.when(own_depth, F.col(c)).otherwise(0).alias(c) for c in ("files", "bytes", "space")])
+    return counted.groupBy("listing", "parts").agg(*sums).select("listing", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("path"), "files", "dirs", "bytes", "space")

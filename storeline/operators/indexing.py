@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.hashing import utf8_hash32
 from storeline.operators.aggregates import histogram_report
+from storeline.session import cut_lineage
 
 WHITESPACE_TOKEN = r"[^ \t\n\r\f]+"
 # Index terms: maximal runs of Unicode letters, combining marks and decimal digits.
@@ -113,3 +114,28 @@ def update_index(changes: DataFrame, n: int = 4) -> DataFrame:
     terms = live.select("doc_id", "seq", F.explode(index_terms(F.col("text"))).alias("term"))
     post = terms.groupBy("doc_id", "seq", "term").agg(F.count(F.lit(1)).alias("tf"))
     return post.select(doc_shard(F.col("doc_id"), n).alias("shard"), "doc_id", "seq", "term", "tf")
+
+
+def search_terms(url: Column) -> Column:
+    """Distinct sorted index terms of the text searched for at ``/search?q=``; empty for other addresses."""
+    query = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/search\?([^#]*)", 1)
+    text = F.regexp_extract(query, r"(?:^|&)q=([^&]*)", 1)
+    whole = F.regexp_replace(text, "%(?![0-9A-Fa-f]{2})", "%25")  # a broken escape stands for itself
+    return F.array_sort(F.array_distinct(index_terms(F.url_decode(whole))))
+
+
+def search_coverage(urls: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per distinct search in ``urls`` (url): how often it was made, and how many documents hold all its terms.
+
+    ``versions`` (doc_id, seq, text) are those in the index.  A search meets
+    only the versions that hold its rarest term, however common the others are.
+    """
+    searches = cut_lineage(urls.select(search_terms(F.col("url")).alias("terms")).where(F.size("terms") > 0).groupBy("terms").agg(F.count("*").alias("searches")))
+    words = cut_lineage(versions.select("doc_id", "seq", F.array_distinct(index_terms(F.col("text"))).alias("words")))
+    postings = words.select("doc_id", "seq", F.explode("words").alias("term"))
+    wanted = searches.select("terms", F.explode("terms").alias("term"))
+    held = postings.join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    rarest = wanted.join(held, "term", "left").groupBy("terms").agg(F.min_by("term", F.struct(F.coalesce("n", F.lit(0)), "term")).alias("term"))
+    met = postings.join(rarest, "term").join(words, ["doc_id", "seq"]).where(F.size(F.array_except("terms", "words")) == 0)
+    found = met.groupBy("terms").agg(F.countDistinct("doc_id").alias("documents"))
+    return searches.join(found, "terms", "left").select(F.array_join("terms", " ").alias("query"), "searches", F.coalesce("documents", F.lit(0)).alias("documents"))

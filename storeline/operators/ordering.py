@@ -50,8 +50,8 @@ def global_positions(df: DataFrame, order: Sequence, partitions: int | None = No
     return out.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast("bigint")).drop("_part", "_row", "_off")
 
 
-def total_sort(df: DataFrame, key: str, n: int, path: str | None = None) -> DataFrame:
-    """Sort globally into ``n`` range partitions; adds ``partition`` and ``pos`` (1-based within it).
+def total_sort(df: DataFrame, key: str, n: int | None = None, path: str | None = None) -> DataFrame:
+    """Sort globally into ``n`` range partitions, by default as many as the session shuffles into; adds ``partition`` and ``pos`` (1-based within it).
 
     When ``path`` is given, one sorted file per partition is written there.
     """

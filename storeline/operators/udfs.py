@@ -8,14 +8,24 @@ column expressions remain the first choice for anything Spark can express.
 
 from __future__ import annotations
 
+import itertools
+import shlex
+import subprocess
 import sys
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeline.operators.fields import split_first
+
+#: Bytes of a program's output that are taken at a time.
+PIPE_BYTES = 1 << 20
+
 # User functions wrapped here travel with the job by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -72,18 +82,61 @@ def chain(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return df
 
 
+def _run(command: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed lines to one run of ``command`` while reading what it prints, both a batch at a time."""
+    first = next((b for b in batches if b.num_rows), None)
+    if first is None:  # nothing to do, so the program is not started
+        return
+    faults = []
+    with subprocess.Popen(command, shell=True, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as process:
+
+        def feed() -> None:
+            try:
+                with process.stdin as to:
+                    for batch in itertools.chain([first], batches):
+                        if batch.num_rows:
+                            to.write("\n".join(line or "" for line in batch.column(0).to_pylist()).encode() + b"\n")
+            except BrokenPipeError:
+                pass  # the program has read all it wants; its exit code says whether it succeeded
+            except Exception as e:
+                faults.append(e)
+
+        feeder = threading.Thread(target=feed, daemon=True)
+        feeder.start()
+        while lines := process.stdout.readlines(PIPE_BYTES):
+            yield pa.record_batch([pa.array([x.removesuffix(b"\n").decode("utf-8", "replace") for x in lines], pa.string())], ["value"])
+        feeder.join()
+    if faults:
+        raise faults[0]
+    if process.returncode:
+        raise RuntimeError(f"{command!r} ended with exit code {process.returncode}")
+
+
+def _through(lines: DataFrame, command: list[str] | str) -> DataFrame:
+    text = command if isinstance(command, str) else shlex.join(command)
+    return lines.mapInArrow(lambda batches: _run(text, batches), "value string")
+
+
 def pipe(df: DataFrame, command: list[str] | str, columns: Sequence[str], out_columns: Sequence[str]) -> DataFrame:
     """Rows as tab-joined lines through ``command`` per partition; output lines split at tabs into ``out_columns``.
 
     A non-zero exit of the command fails the task.
     """
-    import shlex
-
-    cmd = command if isinstance(command, str) else " ".join(shlex.quote(c) for c in command)
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
-    piped = df.select(line.alias("l")).rdd.map(lambda r: r[0]).pipe(cmd, checkCode=True)
-    n = len(out_columns)
-    spark = df.sparkSession
-    rows = spark.createDataFrame(piped.map(lambda s: (s,)), "value string")
-    parts = F.split(F.col("value"), "\t", n)
-    return rows.select(*[F.get(parts, i).alias(c) for i, c in enumerate(out_columns)])
+    parts = F.split(F.col("value"), "\t", len(out_columns))
+    return _through(df.select(line.alias("line")), command).select(*[F.get(parts, i).alias(c) for i, c in enumerate(out_columns)])
+
+
+def external_map_reduce(lines: DataFrame, map_command: list[str] | str, reduce_command: list[str] | str) -> DataFrame:
+    """``lines`` (one text column) through two programs: key, value.
+
+    What the first program prints is split at the first tab.  The second one
+    reads ``key<TAB>value`` lines in ascending byte order of the keys, and all
+    lines of a key reach the same run of it, as a stream that is never held in
+    memory whole.  A program that ends with an exit code other than 0 fails
+    the job.
+    """
+    key, value = split_first(F.col("value"), "\t")
+    pairs = _through(lines, map_command).select(key.alias("key"), value.alias("value"))
+    grouped = pairs.repartition("key").sortWithinPartitions("key").select(F.concat_ws("\t", "key", "value"))
+    return _through(grouped, reduce_command).select(key.alias("key"), value.alias("value"))

@@ -30,6 +30,11 @@ def file_size_distribution(spark: SparkSession, root: str, step: int = 2097152,
     return dist
 
 
+def directory_usage(spark: SparkSession, root: str) -> DataFrame:
+    """What each directory of either listing holds in its whole subtree."""
+    return files.directory_usage(read_table(spark, root, "fs_listing"))
+
+
 def manifest_diff(spark: SparkSession, root: str, skip_checksum: bool = False) -> DataFrame:
     return files.manifest_diff(_listing(spark, root, "source"), _listing(spark, root, "target"), skip_checksum)
 

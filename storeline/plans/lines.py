@@ -14,6 +14,8 @@ from storeline.session import cut_lineage, read_table, run_dir
 FIELD_SPEC = "6,5,1-3:0-"
 KEY_PATTERN = r"Shop,storeCode_CA,\d+"
 SORT_SPEC = "-k2,2 -k3n"
+#: Random bytes that one writer makes.
+WRITER_BYTES = 1 << 24
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -57,13 +59,14 @@ def shard_by_key(spark: SparkSession, root: str, n: int = 8, mode: str = "whole"
     return sharded.select("src_file", "byte_offset", "shard")
 
 
-def total_sort(spark: SparkSession, root: str, n: int = 8, out: str | None = None) -> DataFrame:
+def total_sort(spark: SparkSession, root: str, n: int | None = None, out: str | None = None) -> DataFrame:
     out = out or run_dir(spark, "total_sort")
     res = ordering.total_sort(_lines(spark, root), "line", n, out)
     return res.select("partition", "pos", "src_file", "byte_offset", "line")
 
 
-def sort_within_shards(spark: SparkSession, root: str, n: int = 8, out: str | None = None) -> DataFrame:
+def sort_within_shards(spark: SparkSession, root: str, n: int | None = None, out: str | None = None) -> DataFrame:
+    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = out or run_dir(spark, "sort_within_shards")
     k, v = fields.split_first(F.col("line"), "\t")
     kv = _lines(spark, root).select(k.alias("key"), v.alias("value"))
@@ -91,7 +94,7 @@ def generate_sort_records(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(out)
 
 
-def sort_benchmark(spark: SparkSession, root: str, partitions: int = 8, out: str | None = None) -> DataFrame:
+def sort_benchmark(spark: SparkSession, root: str, partitions: int | None = None, out: str | None = None) -> DataFrame:
     """Generate, sort into range partitions and validate; one report row."""
     out = out or run_dir(spark, "sort_benchmark")
     n = read_table(spark, root, "txn_lines").count()
@@ -119,11 +122,11 @@ def _inversions(spark: SparkSession, path: str) -> int:
     return ordering.validate_order(df, "_file", "_r", "key").count()
 
 
-def generate_bytes(spark: SparkSession, root: str, writers: int = 8, seed: int = 5, out: str | None = None) -> DataFrame:
+def generate_bytes(spark: SparkSession, root: str, writers: int | None = None, seed: int = 5, out: str | None = None) -> DataFrame:
     """Random binary records whose total size matches the raw sales lines, written as binary files."""
     out = out or run_dir(spark, "generate_bytes")
     total = read_table(spark, root, "txn_lines").agg(F.sum(F.octet_length("line"))).first()[0] or 0
-    generators.generate_bytes(spark, int(total), writers, seed).write.parquet(out)
+    generators.generate_bytes(spark, int(total), writers or max(1, total // WRITER_BYTES), seed).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators import recommend as rec
-from storeline.operators import retail
+from storeline.operators import daily_sales, retail
 from storeline.session import cut_lineage, read_table, run_dir
 from storeline.sinks.files import materialize, write_delimited
 from storeline.sources.text import read_delimited
@@ -241,6 +241,13 @@ DEFAULT_SCRIPTS = [
 ]
 
 
+def daily_sales_load(spark: SparkSession, root: str, days: list[str] | None = None, out: str | None = None) -> DataFrame:
+    """Load the deliveries of ``days`` into the daily sales table below ``out``, and return the table."""
+    out = out or run_dir(spark, "daily_sales")
+    daily_sales.load(read_table(spark, root, "txn_lines"), f"{out}/sales", f"{out}/rejected", days)
+    return daily_sales.daily_sales(spark, f"{out}/sales")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 CLEAN_TRANSACTIONS_SQL = r"""

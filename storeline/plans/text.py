@@ -54,6 +54,12 @@ def update_document_index(spark: SparkSession, root: str, n: int = 4, out: str |
     return spark.read.parquet(f"{out}/postings").select("shard", "doc_id", "seq", "term", "tf")
 
 
+def search_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How often visitors searched for something, and how many indexed documents answer it."""
+    parsed = indexing.parse_document_changes(_changes(spark, root).dropDuplicates(["seq"])).filter("valid")
+    return indexing.search_coverage(read_table(spark, root, "access_log"), indexing.surviving_versions(parsed))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 WORD_COUNT_SQL = r"""

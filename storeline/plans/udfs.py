@@ -110,3 +110,13 @@ def pipe_through_command(spark: SparkSession, root: str) -> DataFrame:
     out = udfs.pipe(lines, ["tr", "[:lower:]", "[:upper:]"], ["src_file", "byte_offset", "line"],
                     ["src_file", "byte_offset", "line"])
     return out.select("src_file", F.col("byte_offset").cast("bigint").alias("byte_offset"), "line")
+
+
+#: Each line up to its second comma, and how many lines each key has.
+KEY_OF_LINE = "LC_ALL=C cut -d, -f1-2"
+LINES_PER_KEY = r"""LC_ALL=C awk -F'\t' '{ key = $1 "" } NR > 1 && key != last { print last "\t" n; n = 0 } { last = key; n++ } END { if (NR) print last "\t" n }'"""
+
+
+def external_map_reduce(spark: SparkSession, root: str, map_command: str = KEY_OF_LINE, reduce_command: str = LINES_PER_KEY) -> DataFrame:
+    """The raw sales lines through a user's own map and reduce programs."""
+    return udfs.external_map_reduce(read_table(spark, root, "txn_lines").select("line"), map_command, reduce_command)
