@@ -177,7 +177,7 @@ def customer_pages(spark: SparkSession, root: str, out: str | None = None) -> Da
     """One page per customer with purchases and recommendations, written as JSON documents."""
     out = out or run_dir(spark, "customer_pages")
     txns = cut_lineage(cleaned(spark, root))
-    prefs = rec.preferences(txns)
+    prefs = cut_lineage(rec.preferences(txns))
     recs = rec.recommend(prefs, rec.item_similarity(prefs))
     pages = cut_lineage(rec.customer_pages(txns, recs))
     pages.select(F.col("page").alias("value")).write.text(out)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import PythonException
 
-from storeline.operators import fields, ordering, udfs
+from storeline.operators import fields, ordering, recommend, udfs
 from storeline.operators.files import directory_usage
 from storeline.operators.indexing import search_coverage
 from storeline.plans import retail
@@ -105,3 +105,22 @@ def test_late_sales_are_told_apart(spark, tmp_path):
     (got,) = retail.daily_sales_load(spark, str(tmp_path), out=str(tmp_path / "out")).collect()
     day = lambda d: datetime.date(2026, 4, d)
     assert (got.sale_date, got.state, got.n, str(got.revenue), got.first_delivery, got.last_delivery, str(got.late_revenue)) == (day(6), "OR", 2, "6.50", day(7), day(8), "4.00")
+
+
+def test_recommendations_are_unseen_items_by_weighted_mean(spark):
+    # Made up for the test: how often buyers 1 to 4 bought some of the items 10 to 13, and how alike these are.
+    bought = {1: {10: 2, 11: 1}, 2: {12: 3}, 3: {10: 1, 11: 4, 12: 1, 13: 1}, 4: {13: 5}}
+    alike = {(10, 11): 0.9, (10, 12): 0.5, (11, 12): 0.25, (11, 13): 0.4}
+    alike |= {(b, a): s for (a, b), s in alike.items()}
+    prefs = [(u, i, 1.0) for u, items in bought.items() for i, n in items.items() for _ in range(n)]
+    want = set()
+    for u, items in bought.items():
+        scores = {}
+        for i in {10, 11, 12, 13} - set(items):
+            near = [(alike[i, j], n) for j, n in items.items() if (i, j) in alike]
+            if near:
+                scores[i] = sum(s * n for s, n in near) / sum(s for s, _ in near)
+        want |= {(u, i, round(scores[i], 9), k + 1) for k, i in enumerate(sorted(scores, key=lambda i: (-scores[i], i))[:2])}
+    sims = spark.createDataFrame([(a, b, s) for (a, b), s in alike.items()], "item_a long, item_b long, similarity double")
+    got = recommend.recommend(spark.createDataFrame(prefs, "user_id long, item_id long, pref double"), sims, k=2).collect()
+    assert {(r.user_id, r.item_id, round(r.score, 9), r.rank) for r in got} == want
