@@ -1,7 +1,6 @@
-"""Load generators: sort benchmark records and random binary records.
+"""Load generators: sort benchmark records, random binary records and random sentences.
 
-Both run on executors over ``spark.range`` partitions with Arrow batches;
-every record depends only on its row or writer number and the seed, so the
+All run on executors over ``spark.range`` partitions; every record depends only on its row or writer number and the seed, so the
 output does not depend on partitioning.
 """
 
@@ -12,9 +11,12 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storeline.operators.ordering import global_positions
+from storeline.session import cut_lineage
+
 # Executor-side functions of this module travel with the job, so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -122,4 +124,37 @@ def generate_bytes(spark: SparkSession, total_bytes: int, writers: int, seed: in
         gen, "writer int, seq bigint, key binary, value binary")
 
 
+def generate_text(words: DataFrame, total_bytes: int, writers: int, seed: int) -> DataFrame:
+    """Random sentence records (writer, seq, key, value) from the distinct texts in the column ``word``.
+
+    A key has 5 to 9 words and a value 10 to 99.  Each writer's records end
+    with the one that brings its text to total_bytes / writers.  Words are
+    drawn by number and joined, so the vocabulary may be of any size.  Without
+    words there are no records.
+    """
+    numbered = cut_lineage(global_positions(words.select("word").distinct(), ["word"]))
+    n_words, width = numbered.agg(F.count(F.lit(1)), F.avg(F.octet_length("word"))).first()
+    budget = total_bytes / max(writers, 1)
+
+    def draw(n, *what):
+        return F.pmod(F.xxhash64(F.lit(seed), "writer", "seq", *what), F.lit(n))
+
+    # A record has 61.5 words on average; the spare records make a second try rare.
+    tries = int(1.25 * budget / (61.5 * (width or 1) + 59.5)) + 100
+    while True:
+        records = numbered.sparkSession.range(writers * tries if n_words else 0).select(
+            F.expr(f"cast(id div {tries} as int)").alias("writer"), (F.col("id") % tries + 1).alias("seq"))
+        sized = records.select("writer", "seq", (draw(5, F.lit("key")) + 5).alias("in_key"), (draw(90, F.lit("value")) + 10).alias("in_value"))
+        slots = sized.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("in_key") + F.col("in_value"))).alias("slot"))
+        drawn = slots.withColumn("pos", draw(max(n_words, 1), "slot") + 1).join(numbered, "pos")
+        texts = drawn.groupBy("writer", "seq", "in_key", "in_value").agg(F.array_sort(F.collect_list(F.struct("slot", "word")))["word"].alias("w"))
+        texts = texts.select("writer", "seq", F.array_join(F.slice("w", 1, F.col("in_key").cast("int")), " ").alias("key"),
+                             F.array_join(F.slice("w", F.col("in_key").cast("int") + 1, F.col("in_value").cast("int")), " ").alias("value"))
+        size = F.octet_length("key") + F.octet_length("value")
+        made = cut_lineage(texts.withColumn("_before", F.sum(size).over(Window.partitionBy("writer").orderBy("seq")) - size))
+        if not n_words or made.groupBy("writer").agg(F.max(F.col("_before") + size).alias("size")).where(F.col("size") < budget).isEmpty():
+            return made.where(F.col("_before") < budget).drop("_before")
+        tries *= 2
+
+
 _BYTES_SCHEMA = pa.schema([("writer", pa.int32()), ("seq", pa.int64()), ("key", pa.binary()), ("value", pa.binary())])

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from storeline.operators import files, ordering, sketches
 from storeline.session import read_table, run_dir
-from storeline.sinks.files import write_key_value as _write_kv
+from storeline.sinks.files import write_key_value as _write_kv, write_sequence
+from storeline.sources.sequence import read_sequence_modes
 
 BLOOM_BITS = 1 << 22
 BLOOM_HASHES = 4
@@ -20,6 +21,13 @@ def _listing(spark: SparkSession, root: str, side: str, files_only: bool = True)
     return df.filter(~F.col("is_dir")) if files_only else df
 
 
+def sequence_file_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Page requests written as binary key-value files (url, time) and read back as typed values, as text and as stored bytes."""
+    out = out or run_dir(spark, "sequence_file_roundtrip")
+    write_sequence(read_table(spark, root, "access_log"), out, "url", "time")
+    return read_sequence_modes(spark, out, "url string, time bigint")
+
+
 def file_size_distribution(spark: SparkSession, root: str, step: int = 2097152, max_size: int = 134217728,
                            out: str | None = None) -> DataFrame:
     """Buckets of file sizes; totals of files and replicated space are written as a one-line report."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators import fields, generators, ordering
 from storeline.session import cut_lineage, read_table, run_dir
+from storeline.sinks.files import write_sequence
 
 FIELD_SPEC = "6,5,1-3:0-"
 KEY_PATTERN = r"Shop,storeCode_CA,\d+"
@@ -123,11 +124,12 @@ def _inversions(spark: SparkSession, path: str) -> int:
 
 
 def generate_bytes(spark: SparkSession, root: str, writers: int | None = None, seed: int = 5, out: str | None = None) -> DataFrame:
-    """Random binary records whose total size matches the raw sales lines, written as binary files."""
+    """Random binary records whose total size matches the raw sales lines, written as binary key-value files, one per writer."""
     out = out or run_dir(spark, "generate_bytes")
     total = read_table(spark, root, "txn_lines").agg(F.sum(F.octet_length("line"))).first()[0] or 0
-    generators.generate_bytes(spark, int(total), writers or max(1, total // WRITER_BYTES), seed).write.parquet(out)
-    return spark.read.parquet(out)
+    records = generators.generate_bytes(spark, int(total), writers or max(1, total // WRITER_BYTES), seed)
+    write_sequence(records, out, "key", "value")
+    return records
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import logs
+from storeline.operators import logs, traces
 from storeline.operators.aggregates import record_counts as _record_counts
 from storeline.session import read_table, run_dir
 from storeline.sinks.files import NamedOutput, write_named as _write_named
@@ -82,6 +82,17 @@ def host_topology(spark: SparkSession, root: str) -> DataFrame:
     return logs.host_topology(logs.parse_history(read_table(spark, root, "job_history")))
 
 
+
+def build_job_traces(spark: SparkSession, root: str) -> DataFrame:
+    """One record per job of the history: who ran it, when, how it ended and what it took."""
+    return traces.job_traces(parse_job_history(spark, root))
+
+
+def slot_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Task slots held per hour, user, queue and task type."""
+    return traces.slot_usage(traces.attempt_traces(parse_job_history(spark, root)))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 RECORD_COUNTS_SQL = """

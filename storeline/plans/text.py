@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import indexing
+from storeline.operators import generators, indexing
+from storeline.plans.lines import WRITER_BYTES
 from storeline.session import cut_lineage, read_table, run_dir
+from storeline.sinks.files import write_delimited
+from storeline.sources.text import read_delimited
 
 # Capitalized words, case-sensitive.
 GREP_PATTERN = r"\b\p{Lu}\p{Ll}+\b"
@@ -28,6 +31,17 @@ def grep_count(spark: SparkSession, root: str, pattern: str = GREP_PATTERN, grou
     return indexing.grep_count(_changes(spark, root), pattern, group)
 
 
+def generate_text(spark: SparkSession, root: str, total_bytes: int | None = None, writers: int | None = None, seed: int = 5, out: str | None = None) -> DataFrame:
+    """Random sentences from the words of the change feed, by default as many bytes as the feed has, written as text files."""
+    out = out or run_dir(spark, "generate_text")
+    changes = _changes(spark, root)
+    total = total_bytes or changes.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    tokens = changes.select(indexing.whitespace_tokens(F.col("line")).alias("tokens"))
+    words = tokens.select(F.explode(F.slice("tokens", 3, F.size("tokens"))).alias("word"))
+    write_delimited(generators.generate_text(words, total, writers or max(1, total // WRITER_BYTES), seed), out)
+    return read_delimited(spark, out, "writer int, seq bigint, key string, value string")
+
+
 def parse_document_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Parsed changes; lines without a space are written aside with their seq."""
     out = out or run_dir(spark, "parse_document_changes")

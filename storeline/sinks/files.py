@@ -45,6 +45,26 @@ def write_key_value(df: DataFrame, path: str, key, value, sep: str = "\t", codec
     w.text(path)
 
 
+#: Hadoop's type for each column type that binary key-value files may hold.
+WRITABLES = {"string": "Text", "bigint": "LongWritable", "int": "IntWritable", "double": "DoubleWritable", "binary": "BytesWritable"}
+
+
+def write_sequence(df: DataFrame, path: str, key: str, value: str) -> None:
+    """Write two columns as binary key-value files (Hadoop sequence files), one file per partition.
+
+    Rows with a null key or value are left out, as the format has no nulls.
+    Rows stay in the JVM, so that small numbers keep their 64-bit type.
+    """
+    jvm, pairs = df.sparkSession._jvm, df.select(F.col(key).alias("_1"), F.col(value).alias("_2")).dropna()
+    encoders = {"string": "STRING", "bigint": "LONG", "int": "INT", "double": "DOUBLE", "binary": "BINARY"}
+    kinds = [f.dataType.simpleString() for f in pairs.schema]
+    typed = getattr(pairs._jdf, "as")(jvm.org.apache.spark.sql.Encoders.tuple(*[getattr(jvm.org.apache.spark.sql.Encoders, encoders[k])() for k in kinds]))
+    writable, any_class = jvm.org.apache.spark.api.python.JavaToWritableConverter(), jvm.scala.reflect.ClassTag.Object()
+    records = jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(typed.rdd(), writable, writable)
+    classes = [*(f"org.apache.hadoop.io.{WRITABLES[k]}" for k in kinds), "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"]
+    jvm.org.apache.spark.api.java.JavaPairRDD(records, any_class, any_class).saveAsNewAPIHadoopFile(path, *map(jvm.java.lang.Class.forName, classes))
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
                     codec: str | None = None) -> None:
     """Write all columns as separator-joined text without quoting; nulls become ''."""
