@@ -26,11 +26,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.llm.tables import read
+from storeline.llm.tables import pass_few_texts, read
 
 VOCABULARY = "word_bpe_49k.json"
-#: Words, and pieces, that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and pieces of them, that a worker remembers before it starts afresh.
+REMEMBERED = 200_000
+REMEMBERED_PIECES = 100_000
 #: Pieces with more parts than this are merged with a heap.
 SHORT = 200
 NO_MERGE = 1 << 62
@@ -59,19 +60,18 @@ def byte_letters() -> list[str]:
 
 
 class Remembered(dict):
-    """Values by key, made on first use."""
+    """Values by key, made on first use; all are forgotten when they become too many."""
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable, most: int = REMEMBERED):
         super().__init__()
-        self.make = make
+        self.make, self.most = make, most
 
     def __missing__(self, key):
-        value = self[key] = self.make(key)
-        return value
-
-    def bound(self) -> None:
-        if len(self) > REMEMBERED:
+        value = self.make(key)
+        if len(self) >= self.most:
             self.clear()
+        self[key] = value
+        return value
 
 
 class BytePairEncoder:
@@ -96,7 +96,7 @@ class BytePairEncoder:
         self.ranks = {pair: rank for pair, (rank, _) in self.merges.items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = Remembered(self._word)
-        self.pieces = Remembered(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
+        self.pieces = Remembered(self._piece, REMEMBERED_PIECES)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
@@ -141,13 +141,18 @@ class BytePairEncoder:
             offer(i)
         return [i for i in ids if i >= 0]
 
+    def _piece(self, piece: str) -> bytes:
+        return np.array(self.merge(piece.encode()), "<u4").tobytes()
+
     def _word(self, word: str) -> bytes:
         out = []
         for k, part in enumerate(self.special_pattern.split(word) if self.special_pattern else [word]):
             if k % 2:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
             else:
-                out += map(self.pieces.__getitem__, _PIECES.findall(lower(unicodedata.normalize("NFC", part))))
+                pieces = _PIECES.findall(lower(unicodedata.normalize("NFC", part)))
+                # A piece that is all of a word is remembered with the word.
+                out += map(self.pieces.__getitem__ if len(pieces) > 1 else self._piece, pieces)
         return b"".join(out)
 
     def encode(self, text: str) -> bytes:
@@ -163,13 +168,10 @@ _ENCODERS: dict[str, BytePairEncoder] = {}
 
 
 def encoder(path: str) -> BytePairEncoder:
-    """This process's encoder for a vocabulary file, with its memories kept within bounds."""
+    """This process's encoder for a vocabulary file."""
     if path not in _ENCODERS:
         _ENCODERS[path] = BytePairEncoder(path)
-    e = _ENCODERS[path]
-    e.words.bound()
-    e.pieces.bound()
-    return e
+    return _ENCODERS[path]
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -185,6 +187,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             ids = [e.encode(t.as_py() or "") for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
 
+    pass_few_texts(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary")
 
 
@@ -204,6 +207,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
             n, a, b = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch([batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.string()), pa.array(b, pa.string())], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
+    pass_few_texts(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 

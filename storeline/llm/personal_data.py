@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm.tables import read
+from storeline.llm.tables import pass_few_texts, read
 
 KINDS = ("email", "ip", "card", "phone")
 #: Passages that the model learns from, and times it goes over them.
@@ -254,6 +254,7 @@ def fitted(docs: DataFrame) -> SpanModel:
             first = sorted(found)[:SAMPLE]
             yield pa.record_batch([pa.array(first, pa.string()), pa.array([found[k] for k in first], pa.string())], ["place", "passage"])
 
+    pass_few_texts(docs.sparkSession)
     sample = docs.select("text").mapInArrow(run, "place string, passage string").distinct().orderBy("place").limit(SAMPLE)
     return trained([r.passage for r in sample.collect()])
 

@@ -5,6 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Documents that pass to Python at a time.  Spark's usual 10,000 take much memory where texts are long.
+DOCUMENTS_PER_BATCH = 1000
+
+
+def pass_few_texts(spark: SparkSession) -> None:
+    """From now on, the session hands documents to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(DOCUMENTS_PER_BATCH))
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``, one file or a folder of files."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")

@@ -103,8 +103,8 @@ class LibraryEncoder:
         self.tokenizer.no_truncation()
         self.bits = (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length()
         self.letters = dict(enumerate(byte_letters()))
-        self.words = Remembered(self._word)
-        self.pieces = Remembered(self._piece)
+        self.words = Remembered(self._word, 400_000)
+        self.pieces = Remembered(self._piece, 400_000)
 
     def _piece(self, piece: str) -> bytes:
         return np.array([t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))], "<u4").tobytes()
@@ -123,13 +123,10 @@ _ENCODERS: dict[str, LibraryEncoder] = {}
 
 
 def library_encoder(path: str) -> LibraryEncoder:
-    """This process's encoder for a vocabulary file, with its memories kept within bounds."""
+    """This process's encoder for a vocabulary file."""
     if path not in _ENCODERS:
         _ENCODERS[path] = LibraryEncoder(path)
-    e = _ENCODERS[path]
-    e.words.bound()
-    e.pieces.bound()
-    return e
+    return _ENCODERS[path]
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.llm.bpe import Remembered
-from storeline.llm.tables import read
+from storeline.llm.tables import pass_few_texts, read
 
 #: Labelled documents of each class that the model learns from, signs it weighs, voters, and votes wanted for each toxic document.
 SAMPLE = 4000
@@ -32,6 +32,8 @@ VOTES = 3
 TELLING = 8
 PRECISE = 50
 BEGINNINGS = (4, 5, 6, 7, 8)
+#: Words whose signs a worker remembers before it starts afresh.
+REMEMBERED = 100_000
 
 _LETTERS = regex.compile(r"\p{L}+")
 
@@ -61,9 +63,9 @@ def telling_signs(sample: DataFrame) -> list[str]:
     """The signs that at least three toxic documents show, and few others, most frequent first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
+        words = Remembered(signs, REMEMBERED)
         for batch in batches:
-            words = Remembered(signs)
+            seen = (Counter(), Counter())
             for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 seen[toxic].update({s for w in set((text.as_py() or "").split()) for s in words[w]})
         every = list(seen[0].keys() | seen[1].keys())
@@ -80,8 +82,8 @@ def shown_signs(sample: DataFrame, telling: list[str]) -> tuple[np.ndarray, np.n
     place = {s: i for i, s in enumerate(telling)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Remembered(lambda w: tuple(place[s] for s in signs(w) if s in place), REMEMBERED)
         for batch in batches:
-            words = Remembered(lambda w: [place[s] for s in signs(w) if s in place])
             shown = [sorted({i for w in (text.as_py() or "").split() for i in words[w]}) for text in batch.column(0)]
             yield pa.record_batch([batch.column(1), pa.array(shown, pa.list_(pa.int32()))], ["toxic", "shown"])
 
@@ -156,11 +158,10 @@ class Classifier:
     def column(self, text: Column) -> Column:
         """The score of each text, from 0 to 1.  Null and empty texts show no signs and get the lowest usual score."""
         weights, bias = self.weights, self.bias
-        known = Remembered(lambda word: [s for s in signs(word) if s in weights])
+        known = Remembered(lambda word: tuple(s for s in signs(word) if s in weights), REMEMBERED)
 
         @F.pandas_udf("double")
         def score(texts: pd.Series) -> pd.Series:
-            known.bound()
             sums = [sum(weights[s] for s in {s for found in filter(None, map(known.__getitem__, (t or "").split())) for s in found}) for t in texts]
             return pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, float) + bias, -30, 30))))
 
@@ -169,6 +170,7 @@ class Classifier:
 
 def fitted(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).  Without toxic examples, or signs of them, every text scores near 0."""
+    pass_few_texts(docs.sparkSession)
     sample = labelled_sample(docs, labels).persist()
     try:
         telling = telling_signs(sample)
