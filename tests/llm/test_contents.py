@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -69,6 +70,18 @@ def test_scores_tell_held_out_documents_apart(spark, odd_documents):
     assert rows.select(F.max(none.column(F.col("text")))).first()[0] < 0.01
 
 
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_signs_come_from_all_batches_of_a_task(spark, partitions):
+    """All rows are in the first partition; a second one is empty."""
+    # Made up for the test: harmless words stand in for insults.
+    text = F.when(F.col("id") % 2 == 0, "river stone").when(F.col("id") < 100, "grumbleton").otherwise("snorfing")
+    sample = spark.range(0, 200 * partitions, 1, partitions).where("id < 200").select(text.alias("text"), (F.col("id") % 2).cast("int").alias("toxic"))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    found = toxicity.telling_signs(sample)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {"grumbleton ", "snorfing "} <= set(found) and "river " not in found
+
+
 def test_stages_on_odd_documents(spark, odd_documents, tmp_path):
     odd_documents.select("doc_id", F.lit(0).alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
     nameless = odd_documents.limit(1).select(F.lit(None).cast("long").alias("doc_id"), F.lit("text without an id").alias("text"), *odd_documents.columns[2:])
