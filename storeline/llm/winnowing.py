@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing.
 
-Every run of 16 characters has a hash, and from each window of 64 such runs
-the smallest hash is kept, the rightmost if there are several.  So any passage
-of at least 79 characters that two texts share leaves a hash in both
+Every run of 8 characters has a hash, and from each window of 4 such runs the
+smallest hash is kept, the rightmost if there are several.  So any passage of
+at least 11 characters that two texts share leaves a hash in both
 fingerprints.  The positions of the kept hashes say where.
 """
 
@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from storeline.llm.shingles import mix
+from storeline.llm.tables import pass_few_texts
 
-#: Characters in a run, and runs in a window.  Both are powers of two.
-RUN = 16
-WINDOW = 64
+#: Characters in a run, and runs in a window.  Both are powers of two.  With runs of 4, long texts that have nothing to do with each other look alike.
+RUN = 8
+WINDOW = 4
 
 
 def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,7 @@ def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -
     each name ``<name>_fingerprint`` and ``near_<name>``.  Null texts count as
     empty.
     """
+    pass_few_texts(texts.sparkSession)
     columns = [base, *others.values()]
     kept = [f for f in texts.schema.fields if f.name not in columns]
 

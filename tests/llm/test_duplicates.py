@@ -69,6 +69,14 @@ def test_shared_passages_leave_a_common_hash():
         assert np.intersect1d(a, b).size
 
 
+def test_short_texts_are_near_their_edited_copies():
+    rnd = random.Random(6)
+    for n in range(24, 80):
+        text, other = ("".join(rnd.choice("abcdefghijklmnop ") for _ in range(n)) for _ in range(2))
+        prints = [winnowing.winnow(t)[0] for t in (text, text[: n - n // 4] + other[: n // 4], other)]
+        assert 0 < winnowing.likeness(*prints[:2]) < 1 and winnowing.likeness(prints[0], prints[2]) == 0
+
+
 def test_fingerprints_of_odd_documents(odd_documents):
     texts = odd_documents.select("doc_id", "text", F.lit("one").alias("b"))
     got = {r.doc_id: r for r in winnowing.compared_fingerprints(texts, "text", {"b": "b"}).collect()}
