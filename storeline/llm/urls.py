@@ -48,12 +48,24 @@ def canonical_address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(place, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def without_dots(place: Column) -> Column:
+    """A path that starts with ``/``, with its ``.`` and ``..`` parts followed."""
+    up = lambda done: F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+    step = lambda done, part: F.when(part == ".", done).when(part == "..", up(done)).otherwise(F.concat(done, F.array(part)))
+    return F.array_join(F.aggregate(F.split(place, "/"), F.array().cast("array<string>"), step), "/")
+
+
 def absolute(link: Column, url: Column) -> Column:
-    """A link as a full address; null for links relative to the page's folder."""
+    """A link on the page ``url`` as a full address; null for schemes without a host, such as ``mailto:``, and for relative links where ``url`` has no host."""
+    folder = F.when(path(url) == "", F.lit("/")).otherwise(F.regexp_replace(path(url), r"[^/]*$", ""))
+    start = F.when(link.startswith("/"), F.lit("")).when(link.startswith("?"), path(url)).otherwise(folder)
+    place = without_dots(F.concat(start, F.regexp_extract(link, r"^[^?#]*", 0)))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), host(url), link))
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:") | (host(url) == ""), F.lit(None))
+        .when(link.startswith("#"), url)
+        .otherwise(F.concat(F.lit("http://"), host(url), place, F.regexp_extract(link, r"[?#].*$", 0)))
     )
 
 
@@ -62,7 +74,8 @@ def alias_links(pages: DataFrame, redirects: DataFrame | None = None) -> DataFra
     url = F.col("url")
     canonical = F.regexp_extract(F.regexp_extract("html", _LINK, 0), _HREF, 1)
     refresh = F.regexp_extract("html", _REFRESH, 1)
-    ends = F.array(canonical_address(url), *[canonical_address(absolute(x, url)) for x in (canonical, refresh)])
+    found = F.transform(F.filter(F.array(canonical, refresh), lambda x: x != ""), lambda x: absolute(x, url))
+    ends = F.concat(F.array(canonical_address(url)), F.transform(found, canonical_address))
     links = pages.select(url.alias("a"), F.explode(ends).alias("b"))
     if redirects is not None:
         sent = redirects.select(F.col("from_url").alias("a"), F.col("to_url").alias("b"))

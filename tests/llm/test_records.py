@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -41,6 +42,24 @@ def test_rules_and_aliases(spark):
     }
 
 
+def test_links_relative_to_the_page(spark):
+    bases = ["http://a.com", "http://a.com/", "http://a.com/x/y/z.html?q=1", "http://a.com/x/y/"]
+    links = ["page.html", "index.php?to=http://b.org/c", "../up", "../../../../top.html", "./here/./a", "d/../e", "?p=2", "#part", "/root/../r", "//c.net/f", "https://d.net/g"]
+    rows = spark.createDataFrame([(b, k, urljoin(b, k)) for b in bases for k in links], "url string, link string, want string")
+    got = rows.select("url", "link", urls.canonical_address(urls.absolute(F.col("link"), F.col("url"))).alias("got"), urls.canonical_address(F.col("want")).alias("want")).collect()
+    assert [r for r in got if r.got != r.want] == []
+    none = spark.createDataFrame([("http://a.com/x", "mailto:me"), ("no host", "page.html"), (None, "page.html")], "url string, link string")
+    assert none.where(urls.absolute(F.col("link"), F.col("url")).isNotNull()).count() == 0
+
+
+def test_aliases_by_relative_links_share_a_verdict(spark):
+    # Made up for the test: a page that names its canonical address, and one that sends readers on, both relative to their folder.
+    pages = [(1, "http://a.net/de/x", ""), (2, "http://a.net/print/x", '<link rel="canonical" href="../de/x">'), (3, "http://a.net/b/old", '<meta http-equiv="refresh" content="0; url=new.php">'), (4, "http://a.net/b/new.php", "")]
+    rules = spark.createDataFrame([("block", "a.net", "/de/x"), ("block", "a.net", "/b/new")], "verdict string, rule_host string, rule_path string")
+    got = urls.judged_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in got} == dict.fromkeys([1, 2, 3, 4], "block")
+
+
 def test_apportionment_gives_seats_to_the_highest_quotients(spark):
     rnd = random.Random(1)
     groups = {g: ([rnd.choice([0, 1, 5, 70, 900]) * rnd.random() for _ in range(8)], seats) for g, seats in enumerate([0, 1, 7, 100, 999])}
