@@ -1,9 +1,11 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Folders of test tables, and order-insensitive comparison of a Spark result with a DuckDB result."""
 
 import datetime as dt
 import decimal
 import math
+import os
 
+import duckdb
 import pandas as pd
 
 
@@ -50,3 +52,15 @@ def assert_same_rows(spark_df, duck_df):
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def data_root(sf: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+
+
+def duck(root: str, sql: str, tables: list[str]):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con.execute(sql).fetch_df()

@@ -1,16 +1,11 @@
-import os
 import tempfile
 
-import duckdb
 import pytest
 
+from compare import data_root
 from storeline.session import get_session
 
 
-def data_root(sf: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -32,11 +27,3 @@ def root():
 @pytest.fixture(scope="session")
 def odd_root():
     return data_root("odd")
-
-
-def duck(root: str, sql: str, tables: list[str]):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con.execute(sql).fetch_df()
