@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storeline.llm import centroids, vector_codes
+from storeline.llm import centroids, forest, vector_codes
 
 VECTORS = "vec_id long, embedding array<float>, label int, cluster string"
 
@@ -92,3 +92,47 @@ def test_the_curve_visits_neighbours_in_turn():
 
 def test_codes_of_no_vectors(spark):
     assert vector_codes.vector_codes(spark.createDataFrame([(1, None, 1, "")], VECTORS)).collect() == []
+
+
+def plain_groups(x, cosine):
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = u @ u.T >= cosine
+    group = np.arange(len(x))
+    while (new := np.where(linked, group, len(x)).min(1)).tolist() != group.tolist():
+        group = new
+    return linked.sum(1) - 1, group
+
+
+def close_vectors(rnd, groups, size, spread, d=16):
+    """Made-up groups of vectors around common centres, some with copies."""
+    centres = rnd.normal(size=(groups, d))
+    x = (centres[:, None] + spread * rnd.normal(size=(groups, size, d))).reshape(-1, d)
+    x[::7] = x[0]
+    return x.astype(np.float32).astype(float)
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.33])
+def test_groups_of_one_leaf_equal_brute_force(spark, spread):
+    x = close_vectors(np.random.default_rng(3), 20, 30, spread)
+    got = {r.vec_id: r for r in forest.near_duplicate_vectors(odd_vectors(x, spark)).collect()}
+    links, group = plain_groups(x, 0.9)
+    assert len(set(group)) > 15 and links.max() > 20
+    for i in range(len(x)):
+        assert (got[i].n_links, got[i].component_id) == (links[i], group[i])
+    assert all((r.n_links, r.component_id) == (0, i) for i, r in got.items() if i >= 9000) and len(got) == len(x) + 5
+
+
+def test_deep_trees_find_nearly_all_links(spark):
+    x = close_vectors(np.random.default_rng(4), 700, 3, 0.25, 32)
+    x = np.vstack([x, close_vectors(np.random.default_rng(5), 1, 400, 0.02, 32)])
+    got = {r.vec_id: r for r in forest.near_duplicate_vectors(odd_vectors(x, spark), leaf=8).collect()}
+    links, group = plain_groups(x, 0.9)
+    found = np.array([got[i].n_links for i in range(len(x))])
+    assert (found <= links).all() and found[:2100].sum() >= 0.98 * links[:2100].sum()
+    assert (found[2100:] == links[2100:]).all() and (np.array([got[i].component_id for i in range(2100, 2500)]) == group[2100:]).all()
+
+
+def test_near_duplicates_of_no_vectors(spark):
+    none = spark.createDataFrame([(1, None, 1, "")], VECTORS)
+    assert [tuple(r) for r in forest.near_duplicate_vectors(none).collect()] == [(1, 0, 1)]
+    assert forest.near_duplicate_vectors(none.limit(0)).collect() == []
