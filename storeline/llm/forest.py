@@ -15,7 +15,7 @@ angles to the group's first vector settle nearly all pairs at once.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,9 @@ from storeline.session import cut_lineage
 
 #: Vectors in a leaf; a leaf of up to twice as many stays whole.
 LEAF = 1024
-#: Share of the spread along a direction within which vectors go to both sides of a cut.
+#: Share of the spread along a direction within which vectors go to both sides of a cut, and the share of all vectors that may.
 OVERLAP = 0.15
+MOST_IN_BOTH = 0.12
 #: Chance that two vectors with a cosine of 0.9 stay together at one cut, and that they may miss each other in all trees.
 TOGETHER = 0.93
 MISSED = 0.01
@@ -82,8 +83,10 @@ def cuts(sample: pa.Table, first: int, leaf: int) -> pa.Table:
         own = members.pop(i, np.zeros(0, int))
         at = p[own, first + i.bit_length() - 1]
         if len(own) * n > leaf * len(p) and at.min() < at.max():
-            middle, margin = np.median(at), OVERLAP * at.std()
-            low[i], high[i] = middle - margin, middle + margin
+            (left, middle, right), margin = np.quantile(at, [0.5 - MOST_IN_BOTH / 2, 0.5, 0.5 + MOST_IN_BOTH / 2]), OVERLAP * at.std()
+            low[i], high[i] = max(left, middle - margin), min(right, middle + margin)
+            if low[i] == high[i]:  # many vectors in one place stay on one side
+                low[i] = np.nextafter(high[i], np.inf)
             members |= {2 * i: own[at <= high[i]], 2 * i + 1: own[at >= low[i]]}
         else:
             members[2 * i] = own
@@ -92,15 +95,14 @@ def cuts(sample: pa.Table, first: int, leaf: int) -> pa.Table:
 
 def below(first: int) -> Column:
     """The places that a vector reaches after all cuts of one pass."""
-    places = F.array(F.lit(1))
-    for level in range(first, first + LEVELS):
-        at = F.col("p")[level]
 
-        def sides(i: Column, at: Column = at) -> Column:
-            left, right = at <= F.get("high", i), at >= F.get("low", i)
-            return F.when(left & right, F.array(2 * i, 2 * i + 1)).when(right, F.array(2 * i + 1)).otherwise(F.array(2 * i))
+    def sides(at: Column) -> Callable[[Column], Column]:
+        left, right = lambda i: at <= F.get("high", i), lambda i: at >= F.get("low", i)
+        return lambda i: F.when(left(i) & right(i), F.array(2 * i, 2 * i + 1)).when(right(i), F.array(2 * i + 1)).otherwise(F.array(2 * i))
 
-        places = F.flatten(F.transform(places, sides))
+    places = F.array(F.lit(1))
+    for level in range(first, first + LEVELS):
+        places = F.flatten(F.transform(places, sides(F.col("p")[level])))
     return places
 
 

@@ -136,3 +136,11 @@ def test_near_duplicates_of_no_vectors(spark):
     none = spark.createDataFrame([(1, None, 1, "")], VECTORS)
     assert [tuple(r) for r in forest.near_duplicate_vectors(none).collect()] == [(1, 0, 1)]
     assert forest.near_duplicate_vectors(none.limit(0)).collect() == []
+
+
+def test_leaves_are_small_and_overlap_little(spark):
+    x = np.unique(np.vstack([close_vectors(np.random.default_rng(6), 1500, 1, 0), close_vectors(np.random.default_rng(7), 1, 500, 0.01)]), axis=0)
+    points = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, x array<double>")
+    found = forest.leaves(points, len(x), 20).toPandas()
+    assert set(found.id) == set(range(len(x))) and found.groupby(["tree", "node"]).size().max() <= 40
+    assert len(found) < 4 * found.tree.nunique() * len(x)
