@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from storeline.llm.shingles import mix
-from storeline.llm.tables import pass_few_texts
+from storeline.llm.tables import in_pieces, pass_few_texts
 
 #: Characters in a run, and runs in a window.  Both are powers of two.  With runs of 4, long texts that have nothing to do with each other look alike.
 RUN = 8
@@ -30,7 +30,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
     """
     h = mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1))
     if not len(h):
-        return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint32), np.zeros(0, np.int32)
     width, factor = 1, 0x9E3779B97F4A7C15
     while width < RUN and len(h) > width:  # a run's hash comes from those of its halves
         h, width, factor = h[:-width] * np.uint64(factor) + h[width:], 2 * width, factor * factor % 2**64
@@ -42,7 +42,7 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
         while width < WINDOW:
             key, width = np.minimum(key[:-width], key[width:]), 2 * width
         key = key[np.concatenate([[True], key[1:] != key[:-1]])]
-    return (key >> np.uint64(32)).astype(np.uint32), (np.uint64(0xFFFFFFFF) - (key & np.uint64(0xFFFFFFFF))).astype(np.int64)
+    return (key >> np.uint64(32)).astype(np.uint32), (np.uint64(0xFFFFFFFF) - (key & np.uint64(0xFFFFFFFF))).astype(np.int32)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -70,7 +70,7 @@ def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -
     kept = [f for f in texts.schema.fields if f.name not in columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches, base):
             prints, positions, rest = [], [], {name: ([], []) for name in others}
             for i in range(batch.num_rows):
                 hashes, at = winnow(batch[base][i].as_py() or "")
@@ -80,10 +80,10 @@ def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -
                     other, _ = winnow(batch[column][i].as_py() or "")
                     rest[name][0].append(fingerprint(other))
                     rest[name][1].append(likeness(hashes, other))
-            arrays = {f.name: batch[f.name] for f in kept} | {"fingerprint": pa.array(prints, pa.string()), "positions": pa.array(positions, pa.list_(pa.int64()))}
+            arrays = {f.name: batch[f.name] for f in kept} | {"fingerprint": pa.array(prints, pa.string()), "positions": pa.array(positions, pa.list_(pa.int32()))}
             for name, (other, near) in rest.items():
                 arrays |= {f"{name}_fingerprint": pa.array(other, pa.string()), f"near_{name}": pa.array(near, pa.float64())}
             yield pa.RecordBatch.from_pydict(arrays)
 
-    schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "fingerprint string", "positions array<long>", *(f"{n}_fingerprint string, near_{n} double" for n in others)]
+    schema = [*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "fingerprint string", "positions array<int>", *(f"{n}_fingerprint string, near_{n} double" for n in others)]
     return texts.mapInArrow(run, ", ".join(schema))
