@@ -7,9 +7,11 @@ memory is bounded and only saves time.
 
 A short piece keeps its parts and the merge rank of each adjacent pair in two
 plain lists: take the lowest rank, drop that boundary, look up the two ranks
-beside it, repeat.  Characters that the installed Unicode tables do not know
-yet may be cut otherwise than by other programs.  Very long pieces use a heap for the same order of merges,
+beside it, repeat.  Very long pieces use a heap for the same order of merges,
 as repeated scans would take quadratic time.
+
+Python's Unicode tables do not know the newest characters.  Words that hold
+one are cut by the tokenizers library, which has tables of its own.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from storeline.llm.tables import pass_few_texts, read
 
@@ -88,6 +91,8 @@ class BytePairEncoder:
         for token, i in (vocabulary | self.special).items():
             self.tokens[i] = token
         letters = byte_letters()
+        self.byte_of = {c: b for b, c in enumerate(letters)}
+        self.library = Tokenizer.from_file(path)
         self.inner = [vocabulary[c] for c in letters]
         self.final = [vocabulary[c + suffix] for c in letters]
         self.merges = {}
@@ -144,11 +149,18 @@ class BytePairEncoder:
     def _piece(self, piece: str) -> bytes:
         return np.array(self.merge(piece.encode()), "<u4").tobytes()
 
+    def _new_characters(self, part: str) -> list[bytes]:
+        """The ids of a part with characters that Python does not know."""
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(part))
+        return [np.array(self.merge(bytes(map(self.byte_of.__getitem__, piece))), "<u4").tobytes() for piece, _ in pieces]
+
     def _word(self, word: str) -> bytes:
         out = []
         for k, part in enumerate(self.special_pattern.split(word) if self.special_pattern else [word]):
             if k % 2:
                 out.append(np.array([self.special[part]], "<u4").tobytes())
+            elif not part.isascii() and any(unicodedata.category(c) == "Cn" for c in part):
+                out += self._new_characters(part)
             else:
                 pieces = _PIECES.findall(lower(unicodedata.normalize("NFC", part)))
                 # A piece that is all of a word is remembered with the word.

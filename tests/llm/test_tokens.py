@@ -19,13 +19,22 @@ ODD = ["", "  ", "It's the DON'T end", "ΟΔΟΣ İstanbul ﬁne", "a\x1cb \x85x
 
 @pytest.mark.parametrize("encoder", [OWN, CACHED])
 @settings(max_examples=300, deadline=None)
-@given(text=st.one_of(st.sampled_from(ODD), st.text(st.characters(exclude_categories=["Cn", "Cs"]), max_size=60)))
+@given(text=st.one_of(st.sampled_from(ODD), st.text(st.characters(exclude_categories=["Cs"]), max_size=60)))
 def test_ids_equal_the_librarys(encoder, text):
     want = LIBRARY.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want
     assert OWN.decode(np.array(want, int)) == LIBRARY.decode(want, skip_special_tokens=False)
 
 
+def test_all_characters_between_letters():
+    """Every character there is, also those that Python's tables do not know yet.  Planes without any are left out."""
+    words = [f"a{chr(c)}b" for c in [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0400)]]
+    for at in range(0, len(words), 100_000):
+        some = words[at : at + 100_000]
+        wanted = LIBRARY.encode_batch(some, add_special_tokens=False)
+        assert [w for w, e in zip(some, wanted) if np.frombuffer(OWN.encode(w), "<u4").tolist() != e.ids] == []
+
+
 @settings(max_examples=100, deadline=None)
 @given(bits=st.integers(1, 32), data=st.data())
 def test_packed_ids_unpack_at_any_place(bits, data):
