@@ -44,10 +44,10 @@ def write_archives(pages: DataFrame, path: str) -> None:
     without a page_id cannot be named and are left out, and of rows that repeat
     one, all become records.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).where("page_id is not null")
-    digests = pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("bytes")).where(F.col("bytes") >= SHARED_BYTES)
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).where("page_id is not null").withColumn("digest", F.sha1("html"))
+    digests = pages.select("page_id", "digest", F.octet_length("html").alias("bytes")).where(F.col("bytes") >= SHARED_BYTES)
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("stored"), F.min("page_id").alias("first")).where("first < stored")
-    revisits = digests.join(stored.select("digest", "stored"), "digest").where("page_id < stored").select("page_id", "stored").distinct()
+    revisits = digests.join(stored.select("digest", "stored"), "digest").where("page_id < stored").select("page_id", "digest", "stored").distinct()
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"\r\n{name}: "), value)
@@ -60,14 +60,14 @@ def write_archives(pages: DataFrame, path: str) -> None:
         line("WARC-Record-ID", record_id(F.col("page_id"))),
         line("WARC-Date", F.lit(RECORD_DATE)),
         line("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.sha1("html"))),
+        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         line("WARC-Payload-Length", length),
         F.when(is_revisit, line("WARC-Refers-To", record_id(F.col("stored")))).otherwise(""),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.when(is_revisit, "0").otherwise(length)),
         F.lit(END),
     )
-    records = pages.join(revisits, "page_id", "left").select(F.concat(head, F.when(is_revisit, "").otherwise(F.col("html"))))
+    records = pages.join(revisits, ["page_id", "digest"], "left").select(F.concat(head, F.when(is_revisit, "").otherwise(F.col("html"))))
     records.write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
 
 

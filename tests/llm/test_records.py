@@ -29,6 +29,14 @@ def test_archives_give_back_all_pages(spark, tmp_path):
     assert not got
 
 
+def test_a_repeated_page_keeps_all_its_payloads(spark, tmp_path):
+    pages = [(5, "a" * 2000), (5, "b" * 2000), (9, "a" * 2000)]
+    warc.write_archives(spark.createDataFrame([(i, "u", h) for i, h in pages], "page_id long, url string, html string"), str(tmp_path / "warc"))
+    got = sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in warc.read_archives(spark, str(tmp_path / "warc")).collect())
+    a, b = (hashlib.sha1(2000 * c).hexdigest() for c in (b"a", b"b"))
+    assert got == sorted([(5, a, "revisit", 9), (5, b, "response", None), (9, a, "response", None)])
+
+
 def test_rules_and_aliases(spark):
     # Made up for the test: a redirecting page, one with a canonical link, and addresses without a host.
     pages = [(1, "http://bad.com/de/x", ""), (2, "http://new.net/a", '<link rel="canonical" href="http://bad.com/de/x">'), (3, "http://www.new.net/a/?utm_source=z#top", None),
