@@ -14,7 +14,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -262,10 +264,13 @@ def fitted(docs: DataFrame) -> SpanModel:
 def all_spans(text: str, model: SpanModel) -> tuple[list[Span], list[Span]]:
     """The pattern spans, and these with the model's further spans that overlap none of them, by kind and start."""
     base, more = pattern_spans(text), []
+    starts = sorted(a for _, a, _ in base)
+    ends = list(accumulate((b for _, _, b in sorted(base, key=lambda s: s[1])), max))  # where the spans that start up to here end
+    free = lambda a, b: not (before := bisect_left(starts, b)) or ends[before - 1] <= a
     for words in passages(text):
         spans = list(candidates(text, words))
         if spans:
-            more += [s for s in model.best(len(words), spans) if not any(s[1] < b and a < s[2] for _, a, b in base)]
+            more += [s for s in model.best(len(words), spans) if free(s[1], s[2])]
     return base, sorted(base + more)
 
 
