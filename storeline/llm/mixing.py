@@ -92,9 +92,14 @@ def mixture(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS,
     named = quotas.select(F.col("source").alias("name"), "source_size", "target", F.col("quota").alias("source_quota"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("salt"))
     salted = sized.withColumn("own_salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
     dealt = salted.join(named, F.col("source").eqNullSafe(F.col("name")) & (F.col("own_salt") == F.col("salt"))).drop("name", "salt", "own_salt")
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD))))
-    shards = dealt.groupBy("source", "shard", "source_quota").agg(F.sum("size").alias("shard_size"))
-    shards = apportion(shards, ["source"], F.col("shard"), F.col("shard_size"), F.col("source_quota")).select(F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size", (F.col("quota") * BLOCK).alias("due"))
+    dealt = dealt.withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD)))
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "shards"))
+    # A large source has too many shards for one task.  Its blocks go to groups of shards first, about as many as each holds.
+    shards = dealt.groupBy("source", "shard", "source_quota", F.pmod("shard", F.ceil(F.sqrt("shards"))).alias("division")).agg(F.sum("size").alias("shard_size"))
+    divisions = shards.groupBy("source", "division", "source_quota").agg(F.sum("shard_size").alias("division_size"))
+    divisions = apportion(divisions, ["source"], F.col("division"), F.col("division_size"), F.col("source_quota")).select(F.col("source").alias("name"), F.col("division").alias("part"), F.col("quota").alias("division_quota"))
+    shards = shards.join(divisions, F.col("source").eqNullSafe(F.col("name")) & (F.col("division") == F.col("part"))).drop("name", "part")
+    shards = apportion(shards, ["source", "division"], F.col("shard"), F.col("shard_size"), F.col("division_quota")).select(F.col("source").alias("name"), F.col("shard").alias("part"), "shard_size", (F.col("quota") * BLOCK).alias("due"))
 
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = dealt.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
@@ -118,12 +123,14 @@ def mixed_documents(docs: DataFrame, key: Column, seed: int = 0) -> DataFrame:
     ``key`` tells documents apart; rows that repeat a key count as one
     document.  All columns of ``docs`` are kept.
     """
-    keyed = docs.withColumn("_key", key)
-    taken = mixture(keyed.dropDuplicates(["_key"]).select(F.col("_key").alias("doc_id"), "source", "text"), seed).where("taken > 0").select(F.col("doc_id").alias("_taken_key"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    found = keyed.join(taken, F.col("_key") == F.col("_taken_key")).dropDuplicates(["_key"])
-    copies = found.withColumn("_words", F.explode(F.filter(F.array(*[F.greatest(F.lit(0), F.least(F.col("_size"), F.col("_taken") - i * F.col("_size"))) for i in range(MOST)]), lambda n: n > 0)))
-    cut = F.when(F.col("_words") < F.col("_size"), first_words(F.col("text"), F.col("_words"))).otherwise(F.col("text"))
-    return copies.withColumn("text", cut).select(*docs.columns)
+    keyed = docs.select(key.alias("doc_id"), F.expr("struct(*)").alias("document"))
+    texts = keyed.dropDuplicates(["doc_id"]).select("doc_id", F.col("document")["source"].alias("source"), F.col("document")["text"].alias("text"))
+    taken = mixture(texts, seed).where("taken > 0").select("doc_id", "size", "taken")
+    found = keyed.join(taken, "doc_id").dropDuplicates(["doc_id"])
+    copies = found.withColumn("words", F.explode(F.filter(F.array(*[F.greatest(F.lit(0), F.least(F.col("size"), F.col("taken") - i * F.col("size"))) for i in range(MOST)]), lambda n: n > 0)))
+    text = F.col("document")["text"]
+    cut = F.when(F.col("words") < F.col("size"), first_words(text, F.col("words"))).otherwise(text)
+    return copies.select(F.col("document").withField("text", cut).alias("document")).select("document.*")
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
