@@ -28,9 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its five-word shingles.  Rows that repeat an id count as one document."""
     groups = near_duplicates.near_duplicate_groups(docs.select(document_key().alias("doc_id"), "text"))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    found = docs.withColumn("_key", document_key())
-    return found.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    found = docs.select(document_key().alias("key"), F.expr("struct(*)").alias("document"))
+    return found.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def with_length(docs: DataFrame) -> DataFrame:
