@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep results current as rows arrive.
 
-Both read a folder of Parquet files as a stream, so each new file is
-processed once; progress and aggregation state live in the checkpoint
+Two read a folder of Parquet files as a stream, so each new file is
+processed once; one follows text files that grow.  Progress and aggregation state live in the checkpoint
 folder, which makes a stop and restart neither lose nor double-count rows.
 Runs use ``trigger(availableNow=True)``: process what is there, then stop.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators import logs, retail
+from storeline.sources import growing
 
 
 def _stream(spark: SparkSession, table: str) -> DataFrame:
@@ -54,3 +55,23 @@ def ingest_logs_stream(spark: SparkSession, table: str, out: str, year: int = 20
          .option("path", f"{out}/events").outputMode("append").trigger(availableNow=True).start())
     q.awaitTermination()
     return spark.read.parquet(f"{out}/events").select(*logs.EVENT_COLUMNS)
+
+
+def log_levels_stream(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Hourly numbers of valid log lines per host and level, from files below ``folder/host=<name>/`` that may still grow.
+
+    Each run takes in what was added since the last one and rewrites the table
+    ``out/counts`` from the aggregation state.  Returns hour, host, level, n.
+    """
+    growing.register(spark)
+    lines = spark.readStream.format("growing_lines").load(folder)
+    name = F.regexp_replace(F.regexp_extract("path", "/host=([^/]*)/", 1), r"\+", "%2B")
+    events = logs.parse_service_logs(lines.select(F.url_decode(name).alias("host"), "line")).where("valid")
+    counts = events.groupBy(F.date_trunc("hour", "ts").alias("hour"), "host", "level").agg(F.count("*").alias("n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/counts")
+
+    query = counts.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return spark.read.schema("hour timestamp, host string, level string, n long").parquet(f"{out}/counts")
