@@ -84,43 +84,80 @@ class AggSpec:
     value: Column
 
 
-_SCALAR = {
-    "long_sum": lambda v: F.sum(v.cast("bigint")),
-    "long_min": lambda v: F.min(v.cast("bigint")),
-    "long_max": lambda v: F.max(v.cast("bigint")),
-    "string_min": lambda v: F.min(v.cast("string")),
-    "string_max": lambda v: F.max(v.cast("string")),
-    "distinct_count": lambda v: F.when(F.count(v) > 0, F.count_distinct(v)),
-}
-
-
 def aggregate_by_spec(df: DataFrame, key: str, specs: Sequence[AggSpec]) -> DataFrame:
     """Compute every aggregate of ``specs`` per key; one (key, agg_id, value text) row each.
 
-    Scalar aggregates share a single grouped pass.  ``value_counts`` gives
-    'VALUE:count' entries sorted by value and joined by ','.  Aggregates with
-    no non-null input give no row.
+    All kinds share one pass: each row gives an entry for each aggregate, and
+    only those that tell values apart are grouped by value first.
+    ``value_counts`` gives 'VALUE:count' entries sorted by value and joined by
+    ','.  Aggregates with no non-null input give no row.
     """
-    scalar = [s for s in specs if s.kind in _SCALAR]
-    counted = [s for s in specs if s.kind == "value_counts"]
-    parts = []
-    if scalar:
-        agg = df.groupBy(key).agg(*[_SCALAR[s.kind](s.value).cast("string").alias(f"_{i}") for i, s in enumerate(scalar)])
-        stacked = agg.select(key, F.explode(F.array(*[
-            F.struct(F.lit(s.agg_id).alias("agg_id"), F.col(f"_{i}").alias("value")) for i, s in enumerate(scalar)
-        ])).alias("e")).select(key, "e.agg_id", "e.value").filter(F.col("value").isNotNull())
-        parts.append(stacked)
-    for s in counted:
-        c = df.select(key, s.value.cast("string").alias("_v")).filter(F.col("_v").isNotNull()).groupBy(key, "_v").agg(
-            F.count(F.lit(1)).alias("_n"))
-        joined = c.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_v", "_n"))).alias("_e")).select(
-            key, F.lit(s.agg_id).alias("agg_id"),
-            F.array_join(F.transform("_e", lambda e: F.concat(e["_v"], F.lit(":"), e["_n"].cast("string"))), ",").alias("value"))
-        parts.append(joined)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    entry = F.explode(F.array(*[F.struct(F.lit(s.agg_id).alias("agg_id"), F.lit(s.kind).alias("kind"), s.value.cast("string").alias("v")) for s in specs]))
+    entries = df.select(key, entry.alias("e")).select(key, "e.*").where("v is not null")
+    apart = F.when(F.col("kind").isin("distinct_count", "value_counts"), F.col("v"))
+    number = F.when(F.col("kind").startswith("long"), F.col("v").cast("bigint"))
+    first = entries.groupBy(key, "agg_id", "kind", apart.alias("v")).agg(
+        F.count("*").alias("n"), F.sum(number).alias("long_sum"), F.min(number).alias("long_min"), F.max(number).alias("long_max"), F.min("v").alias("string_min"), F.max("v").alias("string_max"))
+    scalars = ["long_sum", "long_min", "long_max", "string_min", "string_max"]  # one row for each aggregate of these kinds already
+    counted = F.when(F.col("kind") == "value_counts", F.struct("v", "n"))
+    both = first.groupBy(key, "agg_id", "kind").agg(F.count("*").alias("distinct_count"), F.array_sort(F.collect_list(counted)).alias("pairs"), *(F.any_value(c).alias(c) for c in scalars))
+    value = F.when(F.col("kind") == "value_counts", F.array_join(F.transform("pairs", lambda p: F.concat(p["v"], F.lit(":"), p["n"].cast("string"))), ","))
+    for kind in [*scalars, "distinct_count"]:
+        value = value.when(F.col("kind") == kind, F.col(kind).cast("string"))
+    return both.select(key, "agg_id", value.alias("value"))
+
+
+#: Kinds of totals that a printed record can name.
+PRINTED_KINDS = ("LongValueSum", "LongValueMax", "LongValueMin", "DoubleValueSum", "StringValueMax", "StringValueMin", "UniqValueCount", "ValueHistogram")
+
+
+def printed_records(lines: DataFrame) -> DataFrame:
+    """``lines`` (value) of the form TYPE:ID, tab, VALUE -> line, type, id, value, number; type is null where a line cannot be used.
+
+    TYPE ends at the first colon, in any case, and ID at the first tab.
+    """
+    line = F.col("value")
+    kinds = F.create_map(*[F.lit(x) for k in PRINTED_KINDS for x in (k.lower(), k)])
+    cut = lines.select(line.alias("line"), F.substring_index(line, ":", 1).alias("head"), F.instr(line, "\t").alias("tab"))
+    cut = cut.select("line", F.try_element_at(kinds, F.lower("head")).alias("type"), F.expr("substring(line, length(head) + 2, tab - length(head) - 2)").alias("id"), F.expr("substring(line, tab + 1)").alias("value"), "tab")
+    whole = F.when(F.col("value").rlike(r"^[+-]?[0-9]+$"), F.col("value").try_cast("long")).cast("double")
+    number = F.when(F.col("type").startswith("Long"), whole).when(F.col("type") == "DoubleValueSum", F.col("value").try_cast("double"))
+    usable = (F.col("tab") > 0) & (F.col("number").isNotNull() | ~F.col("type").rlike("^(Long|Double)"))
+    return cut.withColumn("number", number).select("line", F.when(usable, F.col("type")).alias("type"), "id", "value", "number")
+
+
+def totals_by_named_kind(records: DataFrame) -> DataFrame:
+    """``records`` (type, id, value), each naming how the values of its id combine -> type, id, value as text.
+
+    All kinds share one pass over the records.  Only those that ask for
+    different values are grouped by value first; of a histogram, no more than
+    its distinct frequencies meet in one row.
+    """
+    by_value = F.when(F.col("type").isin("UniqValueCount", "ValueHistogram"), F.col("value"))
+    is_long, is_text = F.col("type").startswith("Long"), F.col("type").startswith("String")
+    number = F.when(is_long, F.col("value").try_cast("long"))
+    text = F.when(is_text, F.col("value"))
+    first = records.groupBy("type", "id", by_value.alias("single")).agg(
+        F.count("*").alias("n"), F.sum(number.cast("decimal(20,0)")).alias("long_sum"), F.max(number).alias("long_max"), F.min(number).alias("long_min"),
+        F.sum(F.when(F.col("type") == "DoubleValueSum", F.col("value").try_cast("double"))).alias("double_sum"), F.max(text).alias("text_max"), F.min(text).alias("text_min"),
+    )
+    rest = ["long_sum", "long_max", "long_min", "double_sum", "text_max", "text_min"]  # one row for each id of these kinds already
+    frequency = F.when(F.col("type") == "ValueHistogram", F.col("n"))
+    second = first.groupBy("type", "id", frequency.alias("f")).agg(F.count("*").alias("m"), *(F.any_value(c, True).alias(c) for c in rest))
+    both = second.groupBy("type", "id").agg(
+        F.sum("m").alias("m"), F.sum(F.col("f") * F.col("m")).alias("all"), F.array_sort(F.collect_list(F.when(F.col("f").isNotNull(), F.struct("f", "m")))).alias("p"), *(F.any_value(c, True).alias(c) for c in rest)
+    )
+    mean = F.col("all") / F.col("m")
+    spread = F.sqrt(F.aggregate("p", F.lit(0.0), lambda s, p: s + p["m"] * (p["f"] - mean) * (p["f"] - mean)) / F.col("m"))
+    # The value in the middle: frequencies are passed until more than half of all values lie behind.
+    zero = F.struct(F.lit(0).cast("long").alias("passed"), F.lit(0).cast("long").alias("f"))
+    middle = F.aggregate("p", zero, lambda s, p: F.when(s["passed"] > F.floor(F.col("m") / 2), s).otherwise(F.struct((s["passed"] + p["m"]).alias("passed"), p["f"].alias("f"))))["f"]
+    histogram = F.concat_ws("\t", *(c.cast("string") for c in (F.col("m"), F.get("p", F.lit(0))["f"], middle, F.try_element_at("p", F.lit(-1))["f"], mean, spread)))
+    results = dict(zip(PRINTED_KINDS, (F.col(c) for c in ("long_sum", "long_max", "long_min", "double_sum", "text_max", "text_min", "m"))))
+    value = F.when(F.col("type") == "ValueHistogram", histogram)
+    for kind, result in results.items():
+        value = value.when(F.col("type") == kind, result.cast("string"))
+    return both.select("type", "id", value.alias("value"))
 
 
 def record_counts(df: DataFrame, file_col: str = "src_file") -> DataFrame:

@@ -112,7 +112,8 @@ def _run(command: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         raise RuntimeError(f"{command!r} ended with exit code {process.returncode}")
 
 
-def _through(lines: DataFrame, command: list[str] | str) -> DataFrame:
+def through_command(lines: DataFrame, command: list[str] | str) -> DataFrame:
+    """What ``command`` prints (value) when it reads ``lines`` (one text column), run once for each task that has any."""
     text = command if isinstance(command, str) else shlex.join(command)
     return lines.mapInArrow(lambda batches: _run(text, batches), "value string")
 
@@ -124,7 +125,7 @@ def pipe(df: DataFrame, command: list[str] | str, columns: Sequence[str], out_co
     """
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
     parts = F.split(F.col("value"), "\t", len(out_columns))
-    return _through(df.select(line.alias("line")), command).select(*[F.get(parts, i).alias(c) for i, c in enumerate(out_columns)])
+    return through_command(df.select(line.alias("line")), command).select(*[F.get(parts, i).alias(c) for i, c in enumerate(out_columns)])
 
 
 def external_map_reduce(lines: DataFrame, map_command: list[str] | str, reduce_command: list[str] | str) -> DataFrame:
@@ -137,6 +138,6 @@ def external_map_reduce(lines: DataFrame, map_command: list[str] | str, reduce_c
     the job.
     """
     key, value = split_first(F.col("value"), "\t")
-    pairs = _through(lines, map_command).select(key.alias("key"), value.alias("value"))
+    pairs = through_command(lines, map_command).select(key.alias("key"), value.alias("value"))
     grouped = pairs.repartition("key").sortWithinPartitions("key").select(F.concat_ws("\t", "key", "value"))
-    return _through(grouped, reduce_command).select(key.alias("key"), value.alias("value"))
+    return through_command(grouped, reduce_command).select(key.alias("key"), value.alias("value"))

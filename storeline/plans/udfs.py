@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -22,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storeline.functions.timeparse import millis_between
-from storeline.operators import logs, retail, udfs
+from storeline.operators import aggregates, logs, retail, skipping, udfs
 from storeline.operators.tasks import unique_attempts
-from storeline.session import read_table
+from storeline.session import read_table, run_dir
 
 # The per-batch functions below run on executors and travel with the job.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -120,3 +121,46 @@ LINES_PER_KEY = r"""LC_ALL=C awk -F'\t' '{ key = $1 "" } NR > 1 && key != last {
 def external_map_reduce(spark: SparkSession, root: str, map_command: str = KEY_OF_LINE, reduce_command: str = LINES_PER_KEY) -> DataFrame:
     """The raw sales lines through a user's own map and reduce programs."""
     return udfs.external_map_reduce(read_table(spark, root, "txn_lines").select("line"), map_command, reduce_command)
+
+
+#: Prints, for the second piece between commas: 1, and the last piece in three ways.
+STORE_TOTALS = """LC_ALL=C awk -F, 'NF > 1 { printf "LongValueSum:%s\\t1\\nUniqValueCount:%s\\t%s\\nStringValueMin:%s\\t%s\\nStringValueMax:%s\\t%s\\n", $2, $2, $NF, $2, $NF, $2, $NF }'"""
+
+
+def aggregate_program_output(spark: SparkSession, root: str, program: str = STORE_TOTALS, out: str | None = None) -> DataFrame:
+    """Totals over what a user's program prints for the raw sales lines; records that cannot be used are written to ``out/unreadable``."""
+    out = out or run_dir(spark, "aggregate_program_output")
+    printed = udfs.through_command(read_table(spark, root, "txn_lines").select("line"), program)
+    aggregates.printed_records(printed).write.parquet(f"{out}/printed")
+    records = spark.read.parquet(f"{out}/printed")
+    records.where("type is null").select("line").write.text(f"{out}/unreadable")
+    return aggregates.totals_by_named_kind(records.where("type is not null"))
+
+
+def after_first_tab(line: str) -> str:
+    """What follows the first tab; an error if there is none."""
+    return line[line.index("\t") + 1 :]
+
+
+def skip_crashing_lines(spark: SparkSession, root: str, function: Callable[[str], str | None] = after_first_tab, limit: float = 10.0, out: str | None = None) -> DataFrame:
+    """A user's function over all raw sales lines; those that crash it are written to ``out/skipped`` with their errors."""
+    lines = read_table(spark, root, "txn_lines").select("src_file", "byte_offset", "line")
+    stored = skipping.store_and_report(skipping.apply_or_skip(lines, "line", function, limit), out or run_dir(spark, "skip_crashing_lines"))
+    return stored.select("src_file", "byte_offset", "skipped", "result")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+AGGREGATE_PROGRAM_OUTPUT_SQL = r"""
+WITH a AS (SELECT string_split(line, ',') AS p FROM txn_lines WHERE contains(line, ',')),
+b AS (SELECT p[2] AS s, p[-1] AS v FROM a)
+SELECT unnest(['LongValueSum', 'UniqValueCount', 'StringValueMin', 'StringValueMax']) AS type, s AS id,
+       unnest([count(*)::VARCHAR, count(DISTINCT v)::VARCHAR, min(v), max(v)]) AS value
+FROM b GROUP BY s
+"""
+
+SKIP_CRASHING_LINES_SQL = r"""
+SELECT src_file, byte_offset, NOT contains(line, chr(9)) AS skipped,
+       CASE WHEN contains(line, chr(9)) THEN substr(line, strpos(line, chr(9)) + 1) END AS result
+FROM txn_lines
+"""
