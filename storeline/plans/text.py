@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import generators, indexing
+from storeline.operators import document_index, generators, indexing
+from storeline.operators.ordering import global_positions
 from storeline.plans.lines import WRITER_BYTES
 from storeline.session import cut_lineage, read_table, run_dir
 from storeline.sinks.files import write_delimited
@@ -68,6 +69,21 @@ def update_document_index(spark: SparkSession, root: str, n: int = 4, out: str |
     return spark.read.parquet(f"{out}/postings").select("shard", "doc_id", "seq", "term", "tf")
 
 
+def load_document_batches(spark: SparkSession, root: str, batches: int = 8, shards: int = 4, out: str | None = None) -> DataFrame:
+    """Bring a stored index up to date in batches of equally many changes, and tell what each changed.
+
+    Lines that hold no change are written to ``out/rejected``, the index to ``out/index``.
+    """
+    out = out or run_dir(spark, "load_document_batches")
+    parsed = cut_lineage(indexing.parse_document_changes(_changes(spark, root).dropDuplicates(["seq"])))
+    parsed.filter(~F.col("valid")).select("seq", "src_file", "line").write.parquet(f"{out}/rejected")
+    numbered = cut_lineage(global_positions(parsed.filter("valid").select("seq", "doc_id", "op", "text"), ["seq"], name="j"))
+    total = numbered.count()
+    for batch in range(batches):
+        document_index.load_batch(numbered.where((F.col("j") > -(-batch * total // batches)) & (F.col("j") <= -(-(batch + 1) * total // batches))), f"{out}/index", batch, shards)
+    return document_index.loads(spark, f"{out}/index").select("batch", "added", "removed", "documents", "shard_versions")
+
+
 def search_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How often visitors searched for something, and how many indexed documents answer it."""
     parsed = indexing.parse_document_changes(_changes(spark, root).dropDuplicates(["seq"])).filter("valid")
