@@ -10,6 +10,8 @@ broadcast limit.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,3 +68,48 @@ def approx_key_counts(items: DataFrame, item_key: str, probes: DataFrame, probe_
     j = p.join(counters, "p", "left")
     return j.groupBy("_k").agg(F.min(F.coalesce(F.col("count"), F.lit(0))).cast("int").alias("est")).select(
         F.col("_k").alias(probe_key), "est")
+
+
+# ---------------------------------------------------------------- filters that are stored and merged
+
+#: 64-bit words of a block.  All bits of a key lie in one block, two in each word.
+BLOCK_WORDS = 4
+WORDS = [f"w{i}" for i in range(BLOCK_WORDS)]
+
+
+def filter_blocks(n: int, error: float) -> int:
+    """How many blocks a filter of ``n`` keys needs so that other keys pass with at most the chance ``error``.
+
+    A filter with its bits spread evenly takes 1.44 log2(1 / error) bits for
+    each key; half as many more make up for blocks that get more keys than others.
+    """
+    return max(1, math.ceil(1.5 * 1.44 * math.log2(1 / error) * n / (64 * BLOCK_WORDS)))
+
+
+def _marked(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Add each key's block and the bits that it sets there."""
+    h = F.xxhash64(F.lit("bits"), key)
+    bit = lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 6 * i).bitwiseAND(F.lit(63)).cast("int"))
+    return keys.withColumns({"block": F.pmod(F.xxhash64(key), F.lit(blocks))} | {w: bit(2 * i).bitwiseOR(bit(2 * i + 1)) for i, w in enumerate(WORDS)})
+
+
+def key_filters(rows: DataFrame, group: str, key: str, blocks: int) -> DataFrame:
+    """A filter of the keys of each group: group, block, words."""
+    return _marked(rows.select(group, key), key, blocks).groupBy(group, "block").agg(*(F.bit_or(w).alias(w) for w in WORDS))
+
+
+def merged_filter(filters: DataFrame, group: str, every: bool) -> DataFrame:
+    """One filter from those of all groups: of the keys in any group, or if ``every`` of those in each."""
+    if not every:
+        return filters.groupBy("block").agg(*(F.bit_or(w).alias(w) for w in WORDS))
+    groups = filters.select(group).distinct().count()
+    return filters.groupBy("block").agg(F.count("*").alias("n"), *(F.bit_and(w).alias(w) for w in WORDS)).where(F.col("n") == groups).drop("n")
+
+
+def passing(probes: DataFrame, key: str, merged: DataFrame, blocks: int) -> DataFrame:
+    """The rows of ``probes`` (key) that a filter lets through: all keys in it, and few others."""
+    found = merged.select("block", *(F.col(w).alias(f"f{w}") for w in WORDS))
+    whole = F.lit(True)
+    for w in WORDS:
+        whole &= F.col(w).bitwiseAND(F.col(f"f{w}")) == F.col(w)
+    return _marked(probes.select(key), key, blocks).join(found, "block").where(whole).select(key)

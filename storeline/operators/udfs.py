@@ -2,7 +2,7 @@
 ordered group reduction, mergeable custom aggregates, step chains and
 piping rows through an external command.
 
-Python runs only in Arrow batches (``mapInPandas`` / ``applyInPandas``);
+Python runs only in Arrow batches;
 column expressions remain the first choice for anything Spark can express.
 """
 
@@ -15,6 +15,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,15 +47,30 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame, object], pd.DataFrame],
     return df.mapInPandas(run, schema)
 
 
-def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
+def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Each batch's stretches of rows with equal keys, and those keys."""
+    for b in batches:
+        numbers = b.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+        cuts = [0, *(np.flatnonzero(numbers[1:] != numbers[:-1]) + 1), len(b)]
+        for first, end in zip(cuts, cuts[1:]):
+            if first < end:
+                yield tuple(None if pd.isna(v) else v for v in b[keys].iloc[first]), b.iloc[first:end]
+
+
+def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[Iterator[pd.DataFrame]], pd.DataFrame],
                   order: Sequence[str], schema: str) -> DataFrame:
-    """``fn`` over each group's rows sorted by ``order``; the group is one pandas frame in one task."""
-    order = list(order)
+    """``fn`` over each group's rows sorted by ``order``.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(order, kind="mergesort").reset_index(drop=True))
+    ``fn`` gets the group as a stream of frames, so a group may be much larger
+    than memory.  Frames that it leaves unread are skipped.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _, group in itertools.groupby(_runs(batches, keys), key=lambda run: run[0]):
+            yield fn(frame for _, frame in group)
 
-    return df.groupBy(*keys).applyInPandas(run, schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def custom_aggregate(df: DataFrame, keys: Sequence[str], partial: Callable[[pd.DataFrame], pd.DataFrame],

@@ -75,6 +75,30 @@ def bloom_prefilter(spark: SparkSession, root: str, m: int = BLOOM_BITS, k: int
     return sketches.bloom_prefilter(access, "url", probe, "referrer", m, k)
 
 
+def merged_page_filters(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None, mode: str = "any", error: float = 0.01, out: str | None = None) -> DataFrame:
+    """Referrers that were requested as pages on any day of a period, or with ``mode`` 'all' on every day that has requests.
+
+    Each day's filter is stored under ``out``; the period's are merged without
+    reading its requests again.  ``member`` tells the few that pass by chance
+    from the others.
+    """
+    out = out or run_dir(spark, "merged_page_filters")
+    access = read_table(spark, root, "access_log").select("url", "referrer", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time") / 86_400_000).cast("int")).alias("day"))
+    blocks = sketches.filter_blocks(access.select("url").distinct().count(), error)
+    sketches.key_filters(access, "day", "url", blocks).repartition("day").write.partitionBy("day").parquet(out)
+
+    in_period = F.lit(True) if first_day is None else F.col("day") >= F.lit(first_day).cast("date")
+    in_period &= F.lit(True) if last_day is None else F.col("day") <= F.lit(last_day).cast("date")
+    stored = spark.read.schema("block long, " + ", ".join(f"{w} long" for w in sketches.WORDS) + ", day date").parquet(out).where(in_period)
+    probes = access.select("referrer").where("referrer is not null").distinct()
+    passed = sketches.passing(probes, "referrer", sketches.merged_filter(stored, "day", every=mode == "all"), blocks)
+
+    requested = access.where(in_period).select("url", "day").distinct()
+    days = requested.select("day").distinct().count() if mode == "all" else 1
+    members = requested.groupBy(F.col("url").alias("referrer")).agg((F.count("*") >= days).alias("member"))
+    return passed.join(members, "referrer", "left").select("referrer", F.coalesce("member", F.lit(False)).alias("member"))
+
+
 def approx_key_counts(spark: SparkSession, root: str, m: int = COUNTERS, k: int = COUNTER_HASHES) -> DataFrame:
     access = read_table(spark, root, "access_log")
     probes = access.filter(F.col("referrer").isNotNull()).select("referrer")

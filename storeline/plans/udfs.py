@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -48,13 +48,19 @@ def flat_map(spark: SparkSession, root: str) -> DataFrame:
                          setup=lambda: re.compile(","))
 
 
-def _file_summary(pdf: pd.DataFrame) -> pd.DataFrame:
-    lv = pdf["level"].fillna("")
-    changes = int((lv.values[1:] != lv.values[:-1]).sum()) if len(pdf) > 1 else 0
-    arr = pdf["arrival_ts"].astype("int64").to_numpy() // 1000
-    gap = int(np.max(np.diff(arr))) if len(arr) > 1 else 0
-    return pd.DataFrame({"src_file": [pdf["src_file"].iloc[0]], "lines": [len(pdf)], "level_changes": [changes],
-                         "max_arrival_gap_us": [gap]})
+def _file_summary(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    lines = changes = 0
+    level = arrival = gap = None  # level and arrival of the row before
+    for f in frames:
+        levels, arrivals = f["level"].fillna("").to_numpy(), f["arrival_ts"].astype("int64").to_numpy() // 1000
+        if lines:
+            levels, arrivals = np.concatenate([[level], levels]), np.concatenate([[arrival], arrivals])
+        changes += int((levels[1:] != levels[:-1]).sum())
+        gaps = np.diff(arrivals)
+        if len(gaps):
+            gap = int(gaps.max() if gap is None else max(gap, gaps.max()))
+        lines, level, arrival = lines + len(f), levels[-1], arrivals[-1]
+    return pd.DataFrame({"src_file": [f["src_file"].iloc[0]], "lines": [lines], "level_changes": [changes], "max_arrival_gap_us": [gap or 0]})
 
 
 def reduce_groups(spark: SparkSession, root: str) -> DataFrame:
