@@ -26,6 +26,8 @@ from storeline.operators.fields import split_first
 
 #: Bytes of a program's output that are taken at a time.
 PIPE_BYTES = 1 << 20
+#: Groups whose results are handed back to Spark at a time.
+RESULTS = 100
 
 # User functions wrapped here travel with the job by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -67,8 +69,9 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[Iterator[pd.
     keys = list(keys)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for _, group in itertools.groupby(_runs(batches, keys), key=lambda run: run[0]):
-            yield fn(frame for _, frame in group)
+        results = (fn(frame for _, frame in group) for _, group in itertools.groupby(_runs(batches, keys), key=lambda run: run[0]))
+        while some := list(itertools.islice(results, RESULTS)):
+            yield pd.concat(some, ignore_index=True)
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
