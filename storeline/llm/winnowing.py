@@ -47,7 +47,11 @@ def winnow(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """The share of distinct hashes that two fingerprints have in common; 1 for two empty ones."""
-    a, b = np.unique(a), np.unique(b)
+    return _likeness(np.unique(a), np.unique(b))
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """The same for hashes that are distinct and in ascending order."""
     common = len(np.intersect1d(a, b, assume_unique=True))
     return common / (len(a) + len(b) - common) if len(a) + len(b) else 1.0
 
@@ -69,17 +73,24 @@ def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -
     columns = [base, *others.values()]
     kept = [f for f in texts.schema.fields if f.name not in columns]
 
+    def hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, at = winnow(text)
+        return hashes, at, np.unique(hashes)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         for batch in in_pieces(batches, base):
             prints, positions, rest = [], [], {name: ([], []) for name in others}
             for i in range(batch.num_rows):
-                hashes, at = winnow(batch[base][i].as_py() or "")
+                own, *compared = (batch[c][i].as_py() or "" for c in columns)
+                # A text often comes again in the row that follows, so a row's hashes are kept until then.
+                known = {t: known[t] if t in known else hashed(t) for t in {own, *compared}}
+                hashes, at, distinct = known[own]
                 prints.append(fingerprint(hashes))
                 positions.append(at)
-                for name, column in others.items():
-                    other, _ = winnow(batch[column][i].as_py() or "")
-                    rest[name][0].append(fingerprint(other))
-                    rest[name][1].append(likeness(hashes, other))
+                for name, text in zip(others, compared):
+                    rest[name][0].append(fingerprint(known[text][0]))
+                    rest[name][1].append(_likeness(distinct, known[text][2]))
             arrays = {f.name: batch[f.name] for f in kept} | {"fingerprint": pa.array(prints, pa.string()), "positions": pa.array(positions, pa.list_(pa.int32()))}
             for name, (other, near) in rest.items():
                 arrays |= {f"{name}_fingerprint": pa.array(other, pa.string()), f"near_{name}": pa.array(near, pa.float64())}
