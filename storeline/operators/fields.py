@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions.hashing import bytes_hash32, md5_prefix_long, non_negative_mod, utf8_hash32
-from storeline.operators.ordering import global_positions
+from storeline.operators.ordering import places_in_groups
 
 
 def split_first(text: Column, sep: str = "\t") -> tuple[Column, Column]:
@@ -80,16 +80,10 @@ def sample_by_md5(lines: DataFrame, n: int) -> DataFrame:
 
 
 def sample_every_nth(lines: DataFrame, n: int, group: str = "src_file", order: str = "byte_offset") -> DataFrame:
-    """Rows 1, n+1, 2n+1, ... of each group in ``order``.
-
-    Row numbers come from global positions less the group's first one, so a
-    long group is numbered by many tasks.
-    """
+    """Rows 1, n+1, 2n+1, ... of each group in ``order``."""
     if n == 1:
         return lines
-    placed = global_positions(lines, [group, order], name="_pos")
-    first = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_pos").alias("_first"))
-    return placed.join(first, F.col(group).eqNullSafe(F.col("_group"))).filter((F.col("_pos") - F.col("_first")) % n == 0).select(*lines.columns)
+    return places_in_groups(lines, group, order, "_at").filter(F.col("_at") % n == 0).drop("_at")
 
 
 def sample_keys(lines: DataFrame, p: float, cap: int, seed: int = 11, key: str = "line") -> DataFrame:

@@ -4,10 +4,15 @@ multiset comparison of two listings."""
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeline.operators.udfs import reduce_groups
+
 
 def file_size_distribution(files: DataFrame, step: int = 2097152, max_size: int = 134217728) -> DataFrame:
     """Files per ceil(size/step) bucket (oversize files in one last bucket), with bytes and replicated bytes."""
@@ -64,3 +69,38 @@ def directory_usage(listing: DataFrame) -> DataFrame:
     counted = with_above(usage.withColumn("deepest", F.size("parts")), "deepest", "files", "bytes", "space").select(
         "listing", "parts", F.lit(1).alias("dirs"), *[F.when(own_depth, F.col(c)).otherwise(0).alias(c) for c in ("files", "bytes", "space")])
     return counted.groupBy("listing", "parts").agg(*sums).select("listing", F.concat(F.lit("/"), F.array_join("parts", "/")).alias("path"), "files", "dirs", "bytes", "space")
+
+
+def compaction_plan(listing: DataFrame, size: int) -> DataFrame:
+    """Parts into which to merge each directory's files: listing, directory, part, files, bytes, first_path, last_path.
+
+    Files join a part in path order until it would grow beyond ``size``; a
+    larger file has a part of its own.  Hidden files, whose names start with
+    '_' or '.', stay out.  Where a part ends depends on all earlier ones, so a
+    directory passes through one task, as a stream.
+    """
+    def parts(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+        found = []
+        for f in frames:
+            paths, total = f["path"].to_numpy(), np.concatenate([[0], f["size"].to_numpy().cumsum()])
+            at = 0
+            while at < len(paths):
+                if found:  # as many more files as fit into the current part
+                    part = found[-1]
+                    end = int(np.searchsorted(total, total[at] + max(size - part["bytes"], -1), "right")) - 1
+                    if part["bytes"] == 0:
+                        end = max(end, int(np.searchsorted(total, total[at], "right")))
+                    end = min(max(end, at), len(paths))
+                if not found or end == at:
+                    found.append({"part": len(found), "files": 0, "bytes": 0, "first_path": paths[at]})
+                    continue
+                part |= {"files": part["files"] + end - at, "bytes": part["bytes"] + int(total[end] - total[at]), "last_path": paths[end - 1]}
+                at = end
+        return pd.DataFrame(found).assign(listing=f["listing"].iloc[0], directory=f["directory"].iloc[0])[columns]
+
+    columns = ["listing", "directory", "part", "files", "bytes", "first_path", "last_path"]
+    name = F.substring_index("path", "/", -1)
+    directory = F.when(F.instr("path", "/") > 0, F.substring("path", F.lit(1), F.length("path") - F.length(name) - 1)).otherwise("")
+    shown = listing.where(~F.col("is_dir") & ~name.startswith("_") & ~name.startswith(".")).select("listing", directory.alias("directory"), "path", "size")
+    return reduce_groups(shown, ["listing", "directory"], parts, ["path"],
+                         "listing string, directory string, part long, files long, bytes long, first_path string, last_path string")

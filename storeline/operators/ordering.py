@@ -50,6 +50,17 @@ def global_positions(df: DataFrame, order: Sequence, partitions: int | None = No
     return out.withColumn(name, (F.col("_off") + F.col("_row") + 1).cast("bigint")).drop("_part", "_row", "_off")
 
 
+def places_in_groups(df: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the place of each row in its group, from 0, in ``order``.
+
+    Places are global positions less the group's first one, so a long group is
+    numbered by many tasks.
+    """
+    placed = global_positions(df, [group, order], name="_pos")
+    first = placed.groupBy(F.col(group).alias("_group")).agg(F.min("_pos").alias("_first"))
+    return placed.join(first, F.col(group).eqNullSafe(F.col("_group"))).select(*df.columns, (F.col("_pos") - F.col("_first")).alias(name))
+
+
 def total_sort(df: DataFrame, key: str, n: int | None = None, path: str | None = None) -> DataFrame:
     """Sort globally into ``n`` range partitions, by default as many as the session shuffles into; adds ``partition`` and ``pos`` (1-based within it).
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storeline.functions.hashing import utf16_hash32
 from storeline.functions.timeparse import with_store_clock
+from storeline.operators.ordering import global_lag
 
 CLEAN_COLUMNS = [
     "src_file", "byte_offset", "app", "store_code", "state", "txn_id",
@@ -113,6 +114,20 @@ def rejected_transactions(lines: DataFrame) -> DataFrame:
     return emit_if(parsed, F.col("reject_reason").isNotNull(), ["src_file", "byte_offset", "line", "reject_reason"])
 
 
+def missing_sales(txns: DataFrame) -> DataFrame:
+    """Gaps in each store's running transaction numbers: store, first_id, last_id, and the files of the sales around them.
+
+    Store codes that differ only in the case of A-Z are one store.  Stores are
+    cut into ranges of numbers, so a large one is checked by many tasks.
+    """
+    store = F.translate("store_code", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    sales = txns.groupBy(store.alias("store"), "txn_id").agg(F.min("src_file").alias("file"))
+    steps = global_lag(sales, ["store", "txn_id"], ["store", "txn_id", "file"])
+    gap = (F.col("store") == F.col("prev_store")) & (F.col("txn_id") > F.try_add("prev_txn_id", F.lit(1)))
+    return steps.where(gap).select("store", F.try_add("prev_txn_id", F.lit(1)).alias("first_id"), F.try_subtract("txn_id", F.lit(1)).alias("last_id"),
+                                   F.col("prev_file").alias("file_before"), F.col("file").alias("file_after"))
+
+
 def state_product_counts(txns: DataFrame) -> DataFrame:
     """Transactions per (state, product)."""
     return txns.groupBy("state", "product").agg(F.count(F.lit(1)).alias("n"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -70,6 +70,43 @@ def approx_key_counts(items: DataFrame, item_key: str, probes: DataFrame, probe_
         F.col("_k").alias(probe_key), "est")
 
 
+# ---------------------------------------------------------------- counting filters that forget old days
+
+
+def counting_size(n: int, error: float) -> tuple[int, int]:
+    """Counters and hashes of a counting filter whose estimates for ``n`` keys are too high with at most the chance ``error``."""
+    hashes = max(1, math.ceil(math.log2(1 / error)))
+    return max(hashes, math.ceil(hashes * n / math.log(2))), hashes
+
+
+def _slots(key: Column, m: int, k: int) -> Column:
+    return F.explode(F.array_distinct(positions(key, m, k)))
+
+
+def counter_changes(keys: DataFrame, day: str, key: str, window: int, m: int, k: int) -> DataFrame:
+    """What each day changes in a counting filter of the last ``window`` days: day, slot, change.
+
+    A day adds its distinct keys once and deletes those of the day that leaves
+    the window.  The filter as of a day is the sum of all changes up to it, so
+    storing a new day's changes brings it up to date without rewriting it.
+    """
+    added = keys.select(day, key).dropna().distinct().select(day, _slots(F.col(key), m, k).alias("slot")).groupBy(day, "slot").agg(F.count("*").alias("change"))
+    deleted = added.select(F.date_add(day, window).alias(day), "slot", (-F.col("change")).alias("change"))
+    return added.union(deleted).groupBy(day, "slot").agg(F.sum("change").alias("change")).where("change != 0")
+
+
+def dated_counts(changes: DataFrame, probes: DataFrame, day: str, key: str, m: int, k: int) -> DataFrame:
+    """For each distinct day and key of ``probes``, on how many days of the window the key came: day, key, days (at most 15).
+
+    Changes and probes of a counter pass in order of their days, so any number
+    of days takes one pass.
+    """
+    asked = probes.select(day, key).dropna().distinct().select(day, _slots(F.col(key), m, k).alias("slot"), F.lit(0).cast("long").alias("change"), key)
+    both = asked.unionByName(changes, allowMissingColumns=True)
+    standing = both.withColumn("count", F.sum("change").over(Window.partitionBy("slot").orderBy(day)))
+    return standing.where(F.col(key).isNotNull()).groupBy(day, key).agg(F.least(F.min("count"), F.lit(COUNTER_MAX)).cast("int").alias("days"))
+
+
 # ---------------------------------------------------------------- filters that are stored and merged
 
 #: 64-bit words of a block.  All bits of a key lie in one block, two in each word.

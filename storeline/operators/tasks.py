@@ -9,7 +9,9 @@ rank only the reduce attempts of one job or keep a bounded top-k.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,12 +125,13 @@ def map_spill_impact(attempts: DataFrame, norm: float = 3.0) -> DataFrame:
 
 def retry_impact(attempts: DataFrame) -> DataFrame:
     """Per job: extra attempts beyond one per task, relative to tasks, for maps and reduces."""
+    each_task = attempts.select("job_id", "task_type", "task_id", "attempt_id").distinct().groupBy("job_id", "task_type", "task_id").agg(F.count("*").alias("launched"))
+
     def impact(kind: str) -> Column:
-        launched = F.count_distinct(F.when(F.col("task_type") == kind, F.col("attempt_id")))
-        tasks = F.count_distinct(F.when(F.col("task_type") == kind, F.col("task_id")))
-        return F.when(tasks == 0, F.lit(None).cast("double")).otherwise((launched - tasks) / tasks)
+        launched, tasks = F.sum(F.when(F.col("task_type") == kind, F.col("launched"))), F.count_if(F.col("task_type") == kind)
+        return F.when(tasks > 0, (launched - tasks) / tasks)
 
-    return attempts.groupBy("job_id").agg(impact("MAP").alias("map_impact"), impact("REDUCE").alias("reduce_impact"))
+    return each_task.groupBy("job_id").agg(impact("MAP").alias("map_impact"), impact("REDUCE").alias("reduce_impact"))
 
 
 def side_read_impact(attempts: DataFrame, norm: float = 2.0) -> DataFrame:
@@ -145,6 +148,34 @@ def side_read_impact(attempts: DataFrame, norm: float = 2.0) -> DataFrame:
     return j.select("job_id", B.alias("bytes_read"), I.alias("input_bytes"), impact.alias("impact"))
 
 
+@dataclass(frozen=True)
+class Rule:
+    """How much a rule weighs, and the impact from which a job fails it."""
+    importance: str = "high"
+    threshold: float = 0.4
+
+
+WEIGHTS = {"high": 0.99, "medium": 0.66, "low": 0.33}
+RULES = ["reduce skew", "map spill", "map retries", "reduce retries", "side reads"]
+
+
+def diagnose_jobs(attempts: DataFrame, rules: dict[str, Rule] | None = None) -> DataFrame:
+    """Each job judged by each rule: job_id, rule, impact, severity, failed.
+
+    Rules missing from ``rules`` weigh high and fail from an impact of 0.4.  A
+    job has no row for a rule that cannot be applied to it.
+    """
+    retries = retry_impact(attempts)
+    impacts = [reduce_skew_impact(attempts), map_spill_impact(attempts), retries.withColumnRenamed("map_impact", "impact"),
+               retries.withColumnRenamed("reduce_impact", "impact"), side_read_impact(attempts)]
+    judged = []
+    for name, found in zip(RULES, impacts):
+        rule, impact = (rules or {}).get(name, Rule()), F.col("impact")
+        judged.append(found.where("impact is not null").select(
+            "job_id", F.lit(name).alias("rule"), impact, (impact * WEIGHTS[rule.importance]).alias("severity"), (impact >= rule.threshold).alias("failed")))
+    return functools.reduce(DataFrame.union, judged)
+
+
 def slowest_tasks(attempts: DataFrame, k: int = 10) -> DataFrame:
     """For successful jobs, per phase: best and mean ms, the k slowest tasks and the task that ended last."""
     a = unique_attempts(attempts).filter(_status_is("SUCCESS") & (F.upper(F.col("job_status")) == "SUCCESS"))

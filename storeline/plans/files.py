@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storeline.operators import files, ordering, sketches
+from storeline.operators import files, key_ranges, ordering, sketches
 from storeline.session import read_table, run_dir
 from storeline.sinks.files import write_key_value as _write_kv, write_sequence
 from storeline.sources.sequence import read_sequence_modes
@@ -75,6 +75,11 @@ def bloom_prefilter(spark: SparkSession, root: str, m: int = BLOOM_BITS, k: int
     return sketches.bloom_prefilter(access, "url", probe, "referrer", m, k)
 
 
+def _requests_by_day(spark: SparkSession, root: str) -> DataFrame:
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time") / 86_400_000).cast("int"))
+    return read_table(spark, root, "access_log").select("url", "referrer", day.alias("day"))
+
+
 def merged_page_filters(spark: SparkSession, root: str, first_day: str | None = None, last_day: str | None = None, mode: str = "any", error: float = 0.01, out: str | None = None) -> DataFrame:
     """Referrers that were requested as pages on any day of a period, or with ``mode`` 'all' on every day that has requests.
 
@@ -83,7 +88,7 @@ def merged_page_filters(spark: SparkSession, root: str, first_day: str | None =
     from the others.
     """
     out = out or run_dir(spark, "merged_page_filters")
-    access = read_table(spark, root, "access_log").select("url", "referrer", F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time") / 86_400_000).cast("int")).alias("day"))
+    access = _requests_by_day(spark, root)
     blocks = sketches.filter_blocks(access.select("url").distinct().count(), error)
     sketches.key_filters(access, "day", "url", blocks).repartition("day").write.partitionBy("day").parquet(out)
 
@@ -99,6 +104,35 @@ def merged_page_filters(spark: SparkSession, root: str, first_day: str | None =
     return passed.join(members, "referrer", "left").select("referrer", F.coalesce("member", F.lit(False)).alias("member"))
 
 
+def recent_page_days(spark: SparkSession, root: str, window: int = 7, error: float = 0.01, out: str | None = None) -> DataFrame:
+    """For each day's referrers, on how many of the last ``window`` days they were requested as pages, up to 14.
+
+    What each day adds to and deletes from a counting filter is stored under
+    ``out``, so days can follow later without reading earlier requests again.
+    """
+    if not 1 <= window < sketches.COUNTER_MAX:
+        raise ValueError(f"the window must have 1 to {sketches.COUNTER_MAX - 1} days")
+    out = out or run_dir(spark, "recent_page_days")
+    access = _requests_by_day(spark, root)
+    daily = access.groupBy("day").agg(F.count_distinct("url").alias("urls")).withColumn("number", F.unix_date("day"))
+    recent = Window.orderBy("number").rangeBetween(1 - window, 0)  # one row a day
+    most = daily.select(F.sum("urls").over(recent).alias("n")).agg(F.max("n")).first()[0]
+    m, k = sketches.counting_size(most or 1, error)
+    sketches.counter_changes(access, "day", "url", window, m, k).repartition("day").write.partitionBy("day").parquet(out)
+    changes = spark.read.schema("slot long, change long, day date").parquet(out)
+    return sketches.dated_counts(changes, access, "day", "referrer", m, k)
+
+
+def text_key_ranges(spark: SparkSession, root: str, column: str = "path", n: int = 8) -> DataFrame:
+    """Ranges of a text column by which ``n`` tasks can read the file listings, and the rows in each."""
+    return key_ranges.text_key_ranges(read_table(spark, root, "fs_listing"), column, n)
+
+
+def compaction_plan(spark: SparkSession, root: str, size: int = 1 << 31) -> DataFrame:
+    """How to merge each directory's files into a few of about ``size`` bytes."""
+    return files.compaction_plan(read_table(spark, root, "fs_listing"), size)
+
+
 def approx_key_counts(spark: SparkSession, root: str, m: int = COUNTERS, k: int = COUNTER_HASHES) -> DataFrame:
     access = read_table(spark, root, "access_log")
     probes = access.filter(F.col("referrer").isNotNull()).select("referrer")

@@ -7,10 +7,11 @@ same results in DuckDB SQL over the raw table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeline.operators import tasks
 from storeline.operators.aggregates import aggregate_by_spec as _by_spec
-from storeline.session import read_table
+from storeline.session import read_table, run_dir
 
 
 def _attempts(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +42,15 @@ def side_read_impact(spark: SparkSession, root: str, norm: float = 2.0) -> DataF
     return tasks.side_read_impact(_attempts(spark, root), norm)
 
 
+def diagnose_jobs(spark: SparkSession, root: str, rules: dict[str, tasks.Rule] | None = None, out: str | None = None) -> DataFrame:
+    """Every job judged by the performance rules; one JSON report per job is written to ``out``."""
+    out = out or run_dir(spark, "diagnose_jobs")
+    judged = tasks.diagnose_jobs(_attempts(spark, root), rules)
+    judged.groupBy("job_id").agg(F.sort_array(F.collect_list(F.struct("rule", "impact", "severity", "failed"))).alias("rules")).write.json(out)
+    reports = spark.read.schema("job_id string, rules array<struct<rule: string, impact: double, severity: double, failed: boolean>>").json(out)
+    return reports.select("job_id", F.inline("rules"))
+
+
 def slowest_tasks(spark: SparkSession, root: str) -> DataFrame:
     return tasks.slowest_tasks(_attempts(spark, root))
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.operators import fields, generators, ordering
+from storeline.operators import fields, generators, key_ranges, ordering
 from storeline.session import cut_lineage, read_table, run_dir
 from storeline.sinks.files import write_sequence
 
@@ -51,6 +51,11 @@ def sample_keys(spark: SparkSession, root: str, p: float = 0.01, cap: int = 1000
     return fields.sample_keys(_lines(spark, root), p, cap, seed)
 
 
+def compare_key_samplers(spark: SparkSession, root: str, n: int = 10, size: int = 10_000, seed: int = 17) -> DataFrame:
+    """Rows in each of ``n`` sort ranges, planned from a head, an interval and a random sample of the lines."""
+    return key_ranges.sampler_ranges(_lines(spark, root), "line", "src_file", "byte_offset", n, size, seed)
+
+
 def shard_by_key(spark: SparkSession, root: str, n: int = 8, mode: str = "whole", out: str | None = None) -> DataFrame:
     """Shard per line, written as one folder per shard."""
     out = out or run_dir(spark, "shard_by_key")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storeline.operators import recommend as rec
 from storeline.operators import daily_sales, retail
 from storeline.session import cut_lineage, read_table, run_dir
-from storeline.sinks.files import materialize, write_delimited
+from storeline.sinks.files import materialize, read_mirrored, write_delimited, write_mirrored
 from storeline.sources.text import read_delimited
 
 # ---------------------------------------------------------------- helpers
@@ -173,6 +173,24 @@ def recommend_products(spark: SparkSession, root: str, users: list[int] | None =
     return recs
 
 
+def recommendation_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How often the recommendations bring back each customer's newest product when it is hidden from them."""
+    return rec.recommendation_hits(cut_lineage(rec.preferences(cleaned(spark, root), "ts")))
+
+
+def missing_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales that never arrived intact: gaps in the stores' running transaction numbers."""
+    return retail.missing_sales(cleaned(spark, root))
+
+
+def mirror_delivery_folders(spark: SparkSession, root: str, legs: int = 2, out: str | None = None) -> DataFrame:
+    """Cleaned sales written to folders named like the last ``legs`` parts of their delivery's path, and counted there."""
+    out = out or run_dir(spark, "mirror_delivery_folders")
+    txns = cleaned(spark, root)
+    write_mirrored(txns, out, "src_file", legs)
+    return read_mirrored(spark, out, txns.schema).groupBy("path").agg(F.count("*").alias("n"))
+
+
 def customer_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One page per customer with purchases and recommendations, written as JSON documents."""
     out = out or run_dir(spark, "customer_pages")
@@ -325,6 +343,12 @@ SELECT state, count(*)::BIGINT AS distinct_values, min(n)::BIGINT AS min_freq,
        max(CASE WHEN i = c // 2 THEN n END)::BIGINT AS median_freq, max(n)::BIGINT AS max_freq,
        avg(n)::DOUBLE AS mean_freq, stddev_pop(n)::DOUBLE AS std_freq
 FROM r GROUP BY state""".replace("\n, f AS", ", f AS", 1))
+MISSING_SALES_SQL = _over_clean("""
+, s AS (SELECT translate(store_code, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS store, txn_id, min(src_file) AS file FROM clean GROUP BY ALL),
+p AS (SELECT *, lag(txn_id) OVER w AS before, lag(file) OVER w AS file_before FROM s WINDOW w AS (PARTITION BY store ORDER BY txn_id))
+SELECT store, before + 1 AS first_id, txn_id - 1 AS last_id, file_before, file AS file_after FROM p WHERE txn_id - before > 1""".lstrip())
+MIRROR_DELIVERY_FOLDERS_SQL = _over_clean("""
+SELECT array_to_string(list_filter(string_split(src_file, '/'), x -> x <> '')[-2:], '/') AS path, count(*) AS n FROM clean GROUP BY ALL""")
 CATALOG_PRICE_LOOKUP_SQL = _over_clean("""
 , e AS (
   SELECT state, pos, entry FROM (

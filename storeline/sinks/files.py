@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,48 @@ def write_routed(df: DataFrame, path: str, route: str, mode: str = "errorifexist
     df.write.mode(mode).format(fmt).partitionBy(route).save(path)
 
 
+#: Partition column that holds a row's folder while a mirrored tree is written.
+PLACE = "_place"
+
+
+def _folder(source: Column, legs: int) -> Column:
+    """The last ``legs`` parts of a path, each written so that file systems and Spark's readers take any text as a name."""
+    parts = F.filter(F.split(source, "/"), lambda part: part != "")
+    last = F.slice(parts, F.greatest(F.size(parts) - legs + 1, F.lit(1)), legs)
+    name = lambda part: F.replace(F.replace(F.url_encode(part), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    shown = lambda part: F.regexp_replace(F.regexp_replace(name(part), r"^\.", "%2E"), "^_", "%5F")
+    return F.array_join(F.transform(last, shown), "/")
+
+
+def write_mirrored(df: DataFrame, path: str, source: str, legs: int) -> None:
+    """Write each row to the folder below ``path`` that the last ``legs`` parts of its ``source`` path name.
+
+    Spark writes one folder for each place in a single pass without a shuffle;
+    they then get their nested names, one rename each.  Rows whose source has
+    no parts stay in a folder of their own.
+    """
+    df.withColumn(PLACE, _folder(F.col(source), legs)).write.partitionBy(PLACE).parquet(path)
+    jvm = df.sparkSession._jvm
+    to_path = jvm.org.apache.hadoop.fs.Path
+    fs = to_path(path).getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+    written = [s.getPath().getName() for s in fs.listStatus(to_path(path)) if s.isDirectory()]
+    places = {unquote(name.removeprefix(f"{PLACE}=")): name for name in written if not name.endswith("=__HIVE_DEFAULT_PARTITION__")}
+    for place in sorted(places):  # a folder comes before those within it
+        target = to_path(f"{path}/{place}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(to_path(f"{path}/{places[place]}"), target):
+            raise OSError(f"{places[place]} could not be renamed to {place} in {path}")
+
+
+def read_mirrored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows of a tree written by :func:`write_mirrored`, with ``path``: the parts that name their folder, joined by '/'."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().getRawPath() + "/"
+    file = F.col("_metadata.file_path")
+    folder = F.regexp_replace(F.substring(file, F.instr(file, root) + len(root), F.length(file)), "/?[^/]*$", "")
+    place = F.when(folder.startswith(f"{PLACE}="), "").otherwise(F.url_decode(F.url_decode(folder)))
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path).select("*", place.alias("path"))
+
+
 @dataclass
 class NamedOutput:
     """One named output: the rows it takes, its format and writer options."""

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeline.operators.key_ranges import text_boundaries, text_predicates
+
 
 def read_jdbc(spark: SparkSession, url: str, table: str, split_col: str | None = None, partitions: int = 8,
               properties: dict | None = None) -> DataFrame:
-    """Read ``table``; with ``split_col``, the column's min and max bound ``partitions`` parallel range scans."""
+    """Read ``table``; with ``split_col``, the column's min and max bound ``partitions`` parallel range scans.
+
+    The split column holds whole numbers, or texts that the database compares by code point.
+    """
     props = dict(properties or {})
     if not split_col:
         return spark.read.jdbc(url, table, properties=props)
@@ -16,6 +21,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, split_col: str | None =
                              properties=props).first()
     if bounds["lo"] is None:
         return spark.read.jdbc(url, table, properties=props)
+    if isinstance(bounds["lo"], str):
+        return read_jdbc_predicates(spark, url, table, text_predicates(split_col, text_boundaries(bounds["lo"], bounds["hi"], partitions)), props)
     return spark.read.jdbc(url, table, column=split_col, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
                            numPartitions=partitions, properties=props)
 
