@@ -348,7 +348,7 @@ MISSING_SALES_SQL = _over_clean("""
 p AS (SELECT *, lag(txn_id) OVER w AS before, lag(file) OVER w AS file_before FROM s WINDOW w AS (PARTITION BY store ORDER BY txn_id))
 SELECT store, before + 1 AS first_id, txn_id - 1 AS last_id, file_before, file AS file_after FROM p WHERE txn_id - before > 1""".lstrip())
 MIRROR_DELIVERY_FOLDERS_SQL = _over_clean("""
-SELECT array_to_string(list_filter(string_split(src_file, '/'), x -> x <> '')[-2:], '/') AS path, count(*) AS n FROM clean GROUP BY ALL""")
+SELECT array_to_string(list_filter(string_split(src_file, '/'), lambda x: x <> '')[-2:], '/') AS path, count(*) AS n FROM clean GROUP BY ALL""")
 CATALOG_PRICE_LOOKUP_SQL = _over_clean("""
 , e AS (
   SELECT state, pos, entry FROM (
