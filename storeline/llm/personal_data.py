@@ -281,9 +281,10 @@ def listed(spans: list[Span]) -> str:
 def found_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` (doc_id, text) -> doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans.
 
-    ``spans`` lists kind:start:end in code points, ends exclusive;
-    ``base_sha256`` is the digest of the same list of pattern spans only.  A
-    null text counts as empty and has no spans.  Other columns are ignored.
+    ``spans`` lists kind:start:end in code points, ends exclusive, of all
+    spans.  The numbers count pattern spans only, and ``base_sha256`` is the
+    digest of their list, so neither depends on what the model learnt.  A null
+    text counts as empty and has no spans.  Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -292,7 +293,7 @@ def found_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
             for text in batch.column(1):
                 base, spans = all_spans(text.as_py() or "", model)
                 for kind, n in enumerate(counts):
-                    n.append(sum(s[0] == kind for s in spans))
+                    n.append(sum(s[0] == kind for s in base))
                 digests.append(hashlib.sha256(listed(base).encode()).hexdigest())
                 lists.append(listed(spans))
             yield pa.record_batch(

@@ -42,6 +42,14 @@ def test_the_model_finds_other_spellings_and_leaves_near_misses():
     assert pii.masked("call +1 (212) 555-0111 or ann@example.org.", model) == "call [phone] or [email]."
 
 
+def test_numbers_count_pattern_spans_only(spark):
+    # Made up for the test: one address in its usual spelling, one that only the model finds.
+    docs = spark.createDataFrame([(1, "write to ann1@mail1.example.com today"), (2, "write to eve7 [at] mail9.example.com today")], "doc_id long, text string")
+    usual, other = pii.found_spans(docs, pii.trained(EXAMPLES)).orderBy("doc_id").collect()
+    assert (usual.n_email, usual.spans) == (1, "email:9:31")
+    assert (other.n_email, other.spans) == (0, "email:9:36")
+
+
 def test_spans_of_odd_documents(odd_documents):
     got = pii.found_spans(odd_documents, pii.fitted(odd_documents)).collect()
     assert len(got) == 11 and all(r.spans == "" for r in got)
