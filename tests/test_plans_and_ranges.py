@@ -162,6 +162,18 @@ def test_hidden_products_are_looked_for_in_recommendations(spark):
     assert sum(hits) > 3 and [tuple(r) for r in found] == [(i + 1, len(hidden), hits[i], pytest.approx(sum(hits[:i + 1]) / len(hidden))) for i in range(4)]
 
 
+def test_recommendations_from_several_blocks_of_similarities(spark, monkeypatch):
+    for name, value in {"BLOCK_PAIRS": 5, "BASKETS": 5, "CELLS": 16}.items():
+        monkeypatch.setattr(recommend, name, value)
+    rnd = random.Random(9)
+    bought = [(u, min(int(rnd.expovariate(0.2)), 14), 1.0) for u in range(40) for _ in range(rnd.randrange(1, 9))]
+    prefs = spark.createDataFrame(bought, "user_id long, item_id long, pref double")
+    sims = recommend.item_similarity(prefs)
+    assert len(recommend.similarity_blocks(sims)) > 1
+    got = {(r.user_id, r.item_id): r["rank"] for r in recommend.recommend(prefs, sims, decimals=9).collect()}
+    assert got == plain_recommendations(collections.Counter((u, i) for u, i, _ in bought))
+
+
 def test_regions_lie_nearest_to_their_own_mean(spark):
     counts = {"AA": (4, 0, 0), "BB": (3, 1, 0), "CC": (0, 5, 5), "DD": (0, 4, 6), "EE": (0, 0, 9)}
     rows = [(s, p, n) for s, ns in counts.items() for p, n in zip("xyz", ns) if n]
