@@ -22,12 +22,19 @@ from storeline.functions.hashing import utf8_hash32, non_negative_mod
 from storeline.session import cut_lineage
 
 _LOW33 = (1 << 33) - 1
+#: Rows of a range that one task sorts.
+RANGE_ROWS = 1_000_000
 
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def ranges_for(table: DataFrame) -> int:
+    """How many ranges a stored table needs so that each has about ``RANGE_ROWS`` rows; at least as many as the session shuffles into."""
+    return max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), table.count() // RANGE_ROWS)
+
+
 def ranged(df: DataFrame, order: Sequence, partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, with ``_part`` and ``_row`` (0-based within the partition).
 
