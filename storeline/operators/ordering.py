@@ -200,7 +200,7 @@ def sort_by_fields(df: DataFrame, spec: str, sep: str = ",", line_col: str = "li
     names = [f"_k{i}" for i in range(len(keys))]
     keyed = df.select("*", *[k.alias(n) for (k, _), n in zip(keys, names)])
     order = [F.col(n).desc_nulls_last() if rev else F.col(n).asc_nulls_first() for n, (_, rev) in zip(names, keys)]
-    return global_positions(keyed, order, name="rank").drop(*names)
+    return global_positions(keyed, order, ranges_for(df), name="rank").drop(*names)
 
 
 def range_boundaries(df: DataFrame, key: str, n: int, sample_size: int = 100_000, seed: int = 17) -> DataFrame:
