@@ -21,6 +21,9 @@ WHITESPACE_TOKEN = r"[^ \t\n\r\f]+"
 # Index terms: maximal runs of Unicode letters, combining marks and decimal digits.
 INDEX_TOKEN = r"[\p{L}\p{M}\p{Nd}]+"
 
+#: Bytes of text whose postings one task groups.
+TASK_BYTES = 16 << 20
+
 OPS = {"i": "insert", "ins": "insert", "insert": "insert",
        "u": "update", "upd": "update", "update": "update",
        "d": "delete", "del": "delete", "delete": "delete"}
@@ -84,7 +87,13 @@ def index_terms(text: Column) -> Column:
 
 
 def build_inverted_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(term, doc) postings with term frequency and sorted zero-based positions."""
+    """(term, doc) postings with term frequency and sorted zero-based positions.
+
+    Whole texts are shuffled, by document, as they take less room than their
+    postings; these are then grouped where they arise.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    docs = docs.repartition(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // TASK_BYTES), id_col)
     tok = docs.select(id_col, F.posexplode(index_terms(F.col(text_col))).alias("pos", "term"))
     return tok.groupBy("term", id_col).agg(
         F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list(F.col("pos").cast("int"))).alias("positions"))
