@@ -8,6 +8,7 @@ fingerprints.  The positions of the kept hashes say where.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,8 +58,30 @@ def _likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def fingerprint(hashes: np.ndarray) -> str:
-    """Eight hexadecimal digits for each hash."""
-    return hashes.astype(">u4").tobytes().hex()
+    """Hashes in ascending order as text, about four characters for each.
+
+    The text is base 64 of the steps from one hash to the next.  A step takes as
+    many bytes as it needs, seven bits in each, the lowest first; all but its
+    last byte have the eighth bit set.
+    """
+    steps = np.diff(hashes, prepend=np.uint32(0)).astype("<u8")
+    data, used = steps & np.uint64(127), np.zeros((len(steps), 8), bool)
+    used[:, 0] = True
+    for k in range(1, 5):
+        rest = steps >> np.uint64(7 * k)
+        used[:, k] = more = rest > 0
+        data |= (rest & np.uint64(127)) << np.uint64(8 * k) | more.astype(np.uint64) << np.uint64(8 * k - 1)
+    return base64.b64encode(data.view(np.uint8).reshape(-1, 8)[used].tobytes()).decode()
+
+
+def hashes_of(fingerprint: str) -> np.ndarray:
+    """The hashes that a fingerprint holds, in ascending order."""
+    data = np.frombuffer(base64.b64decode(fingerprint), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.uint32)
+    starts = np.flatnonzero(np.concatenate([[True], data[:-1] < 128]))
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    return np.cumsum(np.add.reduceat((data & 127).astype(np.int64) << 7 * place, starts)).astype(np.uint32)
 
 
 def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -> DataFrame:
@@ -66,30 +89,32 @@ def compared_fingerprints(texts: DataFrame, base: str, others: dict[str, str]) -
 
     ``others`` gives a name to each other text column.  Returns the columns of
     ``texts`` except the texts themselves, then fingerprint, positions, and for
-    each name ``<name>_fingerprint`` and ``near_<name>``.  Null texts count as
-    empty.
+    each name ``<name>_fingerprint`` and ``near_<name>``.  Positions are in the
+    order of the fingerprint's hashes.  Null texts count as empty.
     """
     pass_few_texts(texts.sparkSession)
     columns = [base, *others.values()]
     kept = [f for f in texts.schema.fields if f.name not in columns]
 
-    def hashed(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def hashed(text: str) -> tuple[str, np.ndarray, np.ndarray]:
         hashes, at = winnow(text)
-        return hashes, at, np.unique(hashes)
+        both = np.sort(hashes.astype(np.uint64) << np.uint64(32) | at.astype(np.uint64))
+        hashes = (both >> np.uint64(32)).astype(np.uint32)
+        return fingerprint(hashes), both.astype(np.uint32).astype(np.int32), hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        known: dict[str, tuple[str, np.ndarray, np.ndarray]] = {}
         for batch in in_pieces(batches, base):
             prints, positions, rest = [], [], {name: ([], []) for name in others}
             for i in range(batch.num_rows):
                 own, *compared = (batch[c][i].as_py() or "" for c in columns)
                 # A text often comes again in the row that follows, so a row's hashes are kept until then.
                 known = {t: known[t] if t in known else hashed(t) for t in {own, *compared}}
-                hashes, at, distinct = known[own]
-                prints.append(fingerprint(hashes))
+                text_print, at, distinct = known[own]
+                prints.append(text_print)
                 positions.append(at)
                 for name, text in zip(others, compared):
-                    rest[name][0].append(fingerprint(known[text][0]))
+                    rest[name][0].append(known[text][0])
                     rest[name][1].append(_likeness(distinct, known[text][2]))
             arrays = {f.name: batch[f.name] for f in kept} | {"fingerprint": pa.array(prints, pa.string()), "positions": pa.array(positions, pa.list_(pa.int32()))}
             for name, (other, near) in rest.items():

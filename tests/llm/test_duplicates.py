@@ -77,6 +77,18 @@ def test_short_texts_are_near_their_edited_copies():
         assert 0 < winnowing.likeness(*prints[:2]) < 1 and winnowing.likeness(prints[0], prints[2]) == 0
 
 
+def test_fingerprints_hold_all_hashes_in_little_room(spark):
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choices("abcdefgh ", k=n)) for n in (1, 9, 40, 3000)] + ["ab" * 500]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("same", F.col("text"))
+    for r in winnowing.compared_fingerprints(rows, "text", {"same": "same"}).collect():
+        hashes, positions = winnowing.winnow(texts[r.i])
+        assert sorted(zip(hashes.tolist(), positions.tolist())) == list(zip(winnowing.hashes_of(r.fingerprint).tolist(), r.positions))
+        assert r.same_fingerprint == r.fingerprint and len(r.fingerprint) < 6 * len(hashes) + 4
+    every = np.array([0, 0, 127, 128, 2**31, 2**32 - 1], np.uint32)
+    assert winnowing.hashes_of(winnowing.fingerprint(every)).tolist() == every.tolist()
+
+
 def test_fingerprints_of_odd_documents(odd_documents):
     texts = odd_documents.select("doc_id", "text", F.lit("one").alias("b"))
     got = {r.doc_id: r for r in winnowing.compared_fingerprints(texts, "text", {"b": "b"}).collect()}
