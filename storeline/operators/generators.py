@@ -124,6 +124,19 @@ def generate_bytes(spark: SparkSession, total_bytes: int, writers: int, seed: in
         gen, "writer int, seq bigint, key binary, value binary")
 
 
+#: Bytes up to which a vocabulary goes whole to every task.
+SHARED_WORDS = 16 << 20
+
+
+def words_at(places: DataFrame, numbered: DataFrame, size: float) -> DataFrame:
+    """``places`` with the word at each ``pos``, from the ``numbered`` words, which take about ``size`` bytes.
+
+    Left to choose, Spark may send all places to every task through the
+    driver, as it does not foresee how many there are.
+    """
+    return places.join(F.broadcast(numbered) if size <= SHARED_WORDS else numbered.hint("merge"), "pos")
+
+
 def generate_text(words: DataFrame, total_bytes: int, writers: int, seed: int) -> DataFrame:
     """Random sentence records (writer, seq, key, value) from the distinct texts in the column ``word``.
 
@@ -146,7 +159,7 @@ def generate_text(words: DataFrame, total_bytes: int, writers: int, seed: int) -
             F.expr(f"cast(id div {tries} as int)").alias("writer"), (F.col("id") % tries + 1).alias("seq"))
         sized = records.select("writer", "seq", (draw(5, F.lit("key")) + 5).alias("in_key"), (draw(90, F.lit("value")) + 10).alias("in_value"))
         slots = sized.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("in_key") + F.col("in_value"))).alias("slot"))
-        drawn = slots.withColumn("pos", draw(max(n_words, 1), "slot") + 1).join(numbered, "pos")
+        drawn = words_at(slots.withColumn("pos", draw(max(n_words, 1), "slot") + 1), numbered, n_words * ((width or 0) + 40))
         texts = drawn.groupBy("writer", "seq", "in_key", "in_value").agg(F.array_sort(F.collect_list(F.struct("slot", "word")))["word"].alias("w"))
         texts = texts.select("writer", "seq", F.array_join(F.slice("w", 1, F.col("in_key").cast("int")), " ").alias("key"),
                              F.array_join(F.slice("w", F.col("in_key").cast("int") + 1, F.col("in_value").cast("int")), " ").alias("value"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from storeline.operators import indexing, ordering
+from storeline.operators import generators, indexing, ordering
 from storeline.sinks.files import NamedOutput, materialize, write_mirrored, write_named
 from storeline.sources.text import line_batches
 
@@ -52,3 +52,14 @@ def test_line_batches_count_repeated_lines_once_in_ranges_of_bounded_size(spark,
     assert [(r.batch, r.first_offset, len(r.lines)) for r in got] == [(0, 0, 40), (1, 200, 40), (2, 400, 40), (3, 600, 30)]
     ranks = ordering.sort_by_fields(lines, "-k1r").orderBy("rank").collect()
     assert [r.line for r in ranks] == [f"l{i // 2:03}" for i in range(299, -1, -1)]
+
+
+def test_drawn_places_of_words_are_never_sent_to_every_task(spark, capsys):
+    words = spark.createDataFrame([(i, f"w{i}") for i in range(1, 8)], "pos long, word string")
+    places = spark.range(3).select("id", F.explode(F.expr("sequence(1L, 7L)")).alias("pos"))
+    for size, join in (100, "BuildRight"), (1 << 40, "SortMergeJoin"):
+        joined = generators.words_at(places, words, size)
+        assert {(r.id, r.word) for r in joined.collect()} == {(i, f"w{p}") for i in range(3) for p in range(1, 8)}
+        capsys.readouterr()
+        joined.explain()
+        assert join in capsys.readouterr().out
