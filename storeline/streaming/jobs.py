@@ -31,7 +31,7 @@ def state_product_counts_stream(spark: SparkSession, table: str, out: str) -> Da
     """
     lines = _stream(spark, table).select("src_file", "byte_offset", "line")
     parsed = retail.parse_transaction_lines(lines)
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select("src_file", "byte_offset", "line", "reject_reason")
+    rejects = retail.rejected_transactions(lines)
     q1 = (rejects.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoints/rejects")
           .option("path", f"{out}/rejects").outputMode("append").trigger(availableNow=True).start())
     counts = retail.emit_if(parsed, F.col("reject_reason").isNull(), ["state", "product"]).groupBy(

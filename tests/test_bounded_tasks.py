@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from storeline.operators import generators, indexing, ordering
 from storeline.sinks.files import NamedOutput, materialize, write_mirrored, write_named
 from storeline.sources.text import line_batches
+from storeline.streaming import jobs
 
 
 def test_a_table_of_few_folders_is_written_without_a_sort(spark, tmp_path):
@@ -63,3 +64,22 @@ def test_drawn_places_of_words_are_never_sent_to_every_task(spark, capsys):
         capsys.readouterr()
         joined.explain()
         assert join in capsys.readouterr().out
+
+
+def test_a_stream_parses_each_line_once_for_each_output(spark, tmp_path, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def reason(offset):
+        seen.add(1)
+        return "odd" if offset % 2 else None
+
+    def parse(lines):
+        parsed = lines.withColumn("reject_reason", F.udf(reason, "string")("byte_offset"))
+        return parsed.withColumn("state", F.lit("CA")).withColumn("product", F.col("line"))
+
+    monkeypatch.setattr(jobs.retail, "parse_transaction_lines", parse)
+    spark.range(50).select(F.lit("f").alias("src_file"), F.col("id").alias("byte_offset"), F.lit("x").alias("line")).write.parquet(str(tmp_path / "t"))
+    counts = jobs.state_product_counts_stream(spark, str(tmp_path / "t"), str(tmp_path / "out"))
+    assert [tuple(r) for r in counts.collect()] == [("CA", "x", 25)]
+    assert spark.read.parquet(str(tmp_path / "out/rejects")).count() == 25
+    assert seen.value == 100
