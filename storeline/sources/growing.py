@@ -23,6 +23,8 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 
 #: Added bytes that one task reads, of one large file or several small ones.
 TASK_BYTES = 64 << 20
+#: Opening a file counts as reading so many bytes.
+OPEN_BYTES = 128 << 10
 #: Bytes read at a time.
 READ_BYTES = 1 << 20
 
@@ -66,6 +68,10 @@ def lines_ending_in(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple
         rest.append(unfinished)
 
 
+def to_batch(paths: list[str], offsets: list[int], lines: list[str]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), pa.array(lines, pa.string())], ["path", "byte_offset", "line"])
+
+
 class AddedBytes(InputPartition):
     """Ranges of bytes (path, start, end) for one task."""
 
@@ -105,20 +111,29 @@ class GrowingLinesReader(DataSourceStreamReader):
             read, known = start.get(path, (0, ""))
             at = read if digest == known and size >= read else 0
             while digest and at < size:
-                if not room:
+                if room <= OPEN_BYTES:
                     tasks.append([])
-                    room = TASK_BYTES
-                upto = min(size, at + room)
+                    room = TASK_BYTES + OPEN_BYTES
+                upto = min(size, at + room - OPEN_BYTES)
                 tasks[-1].append((path, at, upto))
-                room, at = room - (upto - at), upto
+                room, at = room - OPEN_BYTES - (upto - at), upto
         return [AddedBytes(ranges) for ranges in tasks]
 
     def read(self, partition: AddedBytes) -> Iterator[pa.RecordBatch]:
         store, _ = self.files()
+        paths, places, texts, size = [], [], [], 0
         for path, start, end in partition.ranges:
             with store.open_input_file(path) as file:
                 for offsets, lines in lines_ending_in(file, start, end):
-                    yield pa.record_batch([pa.array([path] * len(lines)), pa.array(offsets, pa.int64()), pa.array(lines)], ["path", "byte_offset", "line"])
+                    paths += [path] * len(lines)
+                    places += offsets
+                    texts += lines
+                    size += sum(map(len, lines)) + len(lines)
+                    if size >= READ_BYTES // 2:
+                        yield to_batch(paths, places, texts)
+                        paths, places, texts, size = [], [], [], 0
+        if texts:
+            yield to_batch(paths, places, texts)
 
     def commit(self, end: dict) -> None:
         pass

@@ -49,6 +49,18 @@ def test_only_added_bytes_and_replaced_files_are_read(tmp_path):
     assert isinstance(growing.GrowingLinesReader(f"file://{tmp_path}").files()[0], fs.LocalFileSystem)
 
 
+def test_many_small_files_are_read_by_several_tasks(tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "TASK_BYTES", 10 * growing.OPEN_BYTES)
+    for i in range(100):
+        (tmp_path / f"{i}.log").write_text(f"{i}\n")
+    reader = growing.GrowingLinesReader(str(tmp_path))
+    tasks = reader.partitions({}, reader.latestOffset())
+    assert 8 < len(tasks) < 13 and sum(len(t.ranges) for t in tasks) == 100
+    batches = [list(reader.read(t)) for t in tasks]
+    assert all(len(b) == 1 for b in batches)
+    assert sorted(int(line) for b in batches for line in b[0]["line"].to_pylist()) == list(range(100))
+
+
 def test_level_counts_survive_restarts(spark, tmp_path):
     # Made up for the test.
     (tmp_path / "logs").mkdir()
